@@ -90,12 +90,21 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
         return F.when(F.col("_recovered"),
                       F.try_element_at(F.col("_f"), F.col("_tail_n") * -1 + k))
 
-    df = lines.select(
+    df = fence(lines.select(
         "file_name", "line",
         C.feed_of(F.col("file_name")).alias("feed"),
         f.alias("_f"),
-    )
-    df = df.withColumn("_dialect", _dialect(F.col("feed"), dialects))
+    ))
+    ts = field(1)
+    df = fence(df.select(
+        "*",
+        _dialect(F.col("feed"), dialects).alias("_dialect"),
+        nf.alias("n_fields"),
+        ts.alias("_ts"),
+        F.coalesce(ts.rlike(MDY), F.lit(False)).alias("_is_mdy"),
+        F.coalesce(ts.rlike(YMD), F.lit(False)).alias("_is_ymd"),
+    ))
+    nf = F.col("n_fields")
     d = F.col("_dialect")
     ruler = d.isin(*RULER_DIALECTS)
 
@@ -113,23 +122,22 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
                        .otherwise(F.lit(False)))
         tail_n = _when_map(d, {"rc564": 4, "rc572": 5, "ogr": 5, "ogrp2": 5})
 
-    ts = field(1)
-    is_mdy = F.coalesce(ts.rlike(MDY), F.lit(False))
-    is_ymd = F.coalesce(ts.rlike(YMD), F.lit(False))
+    ts = F.col("_ts")
+    is_mdy = F.col("_is_mdy")
+    is_ymd = F.col("_is_ymd")
 
     def part(i_mdy: int, i_ymd: int) -> Column:
         return (F.when(is_mdy, F.regexp_extract(ts, MDY, i_mdy))
                 .when(is_ymd, F.regexp_extract(ts, YMD, i_ymd))).try_cast("int")
 
-    df = df.select(
+    df = fence(df.select(
         "*",
-        nf.alias("n_fields"),
         right_width.alias("_right_width"),
         tail_n.alias("_tail_n"),
         (is_mdy | is_ymd).alias("_date_form"),
         part(3, 1).alias("_y"), part(1, 2).alias("_m"), part(2, 3).alias("_d"),
         part(4, 4).alias("_hh"), part(5, 5).alias("_mi"), part(6, 6).alias("_ss"),
-    )
+    ))
     y = F.col("_y")
     year = F.when(y < 97, y + 2000).when(y < 1900, y + 1900).otherwise(y)
     ts_value = F.try_make_timestamp_ntz(year, F.col("_m"), F.col("_d"),
@@ -139,11 +147,11 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
         F.slice(F.col("_f"), F.col("_tail_n") * -1, F.col("_tail_n")))
     recovered = F.coalesce(
         F.forall(tail_cols, lambda x: x.rlike(r"^[0-9]+$")), F.lit(False))
-    df = df.select(
+    df = fence(df.select(
         "*",
         F.when(F.col("_date_form"), ts_value).alias("return_time"),
         (~F.col("_right_width") & recovered).alias("_recovered"),
-    )
+    ))
 
     rw = F.col("_right_width")
     rec = F.col("_recovered")
@@ -172,7 +180,7 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
     cmc_count_t = F.when(rw & twelve, field(11))
     cmc_ok_t = F.when(rw & twelve, field(12))
 
-    df = df.select(
+    df = fence(df.select(
         "*",
         pick(field(2), field(2)).alias("ip_address"),
         email.alias("email"),
@@ -181,7 +189,7 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
         ver_t.alias("_ver_t"), status_t.alias("_status_t"), core_t.alias("_core_t"),
         cmc_last.alias("cmc_last"), cmc_count_t.alias("_cmc_count_t"),
         cmc_ok_t.alias("_cmc_ok_t"),
-    )
+    ).drop("_f"))
 
     numbers_ok = (C.is_integer_text(F.col("_size_t"))
                   & C.to_long(F.col("_size_t")).isNotNull()
@@ -218,7 +226,7 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
     layout = rw | (rec & d.isin("rc564", "rc572", "ogr", "ogrp2"))
     unit_ok = F.coalesce(F.col("unit") != "", F.lit(False))
 
-    df = df.select(
+    df = fence(df.select(
         "*",
         C.to_long(F.col("_size_t")).alias("size"),
         C.to_int(F.col("_os_t")).alias("os"),
@@ -234,7 +242,7 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
         unit_ok.alias("unit_ok"),
         F.coalesce(status_ok, F.lit(False)).alias("status_ok"),
         F.coalesce(numbers_ok, F.lit(False)).alias("numbers_ok"),
-    )
+    ))
     reason = (F.when(~F.col("_date_form"), F.lit(REASONS[0]))
               .when(~F.col("date_ok"), F.lit(REASONS[1]))
               .when(F.col("n_fields") < 2, F.lit(REASONS[2]))
@@ -243,7 +251,7 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
               .when(~F.col("unit_ok"), F.lit(REASONS[5]))
               .when(~F.col("status_ok"), F.lit(REASONS[6]))
               .when(~F.col("numbers_ok"), F.lit(REASONS[7])))
-    return df.select(
+    out = df.select(
         "file_name", "line", "feed", F.col("_dialect").alias("dialect"), "n_fields",
         F.col("_right_width").alias("right_width"), F.col("_recovered").alias("recovered"),
         "return_time", "ip_address", "email", "unit", "size", "os", "cpu", "version",
@@ -251,6 +259,21 @@ def parse_lines(lines: DataFrame, proxy: bool = False,
         "date_ok", "layout_ok", "unit_ok", "status_ok", "numbers_ok",
         reason.alias("reason"),
     )
+    return fence(out)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later filters stay above it.
+
+    Catalyst pushes a filter below a projection by substituting each
+    referenced column with its defining expression. For the parse, whose
+    verdict columns are built from layers of derived fields, that copies the
+    whole parse into the filter many times over: the plan grows by orders of
+    magnitude and every line is split and matched again per copy. A filter
+    is never pushed below a generator's output, so ``inline`` of a
+    one-element array keeps each field computed once per line.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def parse_logs(lines: DataFrame, proxy: bool = False, dialects: dict | None = None) -> DataFrame:
