@@ -256,3 +256,38 @@ def blocked_work(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START
                  end=defaults.SPAN_END) -> DataFrame:
     c = _credits(spark, tables_dir)
     return summaries.blocked_work(c.history, c.entry, start, end)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PROPAGATE_BLOCKS_SQL = r"""
+WITH e AS (
+  SELECT id AS src, retire_to AS dst FROM participants
+  WHERE retire_to >= 1 AND retire_date IS NOT NULL AND retire_date <= DATE '2026-03-15'),
+s0 AS (SELECT id FROM participants WHERE listmode >= 10),
+s1 AS (SELECT id FROM s0 UNION SELECT src FROM e WHERE dst IN (SELECT id FROM s0)),
+s2 AS (SELECT id FROM s1 UNION SELECT dst FROM e WHERE src IN (SELECT id FROM s1)),
+s3 AS (SELECT id FROM s2 UNION SELECT src FROM e WHERE dst IN (SELECT id FROM s2))
+SELECT id FROM s3
+"""
+
+IDENTITY_LOOKUP_SQL = r"""
+SELECT id, lower(email) AS email,
+       CASE WHEN retire_to IS NOT NULL AND retire_to <> 0 THEN retire_to ELSE id END AS stats_id,
+       retire_date, created
+FROM participants
+"""
+
+APPLY_IDENTITY_CHANGES_SQL = r"""
+SELECT id, 'created' AS change,
+       CASE WHEN retire_to IS NOT NULL AND retire_to <> 0 THEN retire_to ELSE id END AS stats_id,
+       CAST(NULL AS BIGINT) AS old_stats_id
+FROM participants WHERE created = DATE '2026-03-15'
+UNION ALL
+SELECT id, 'retired', retire_to, id FROM participants
+WHERE retire_date = DATE '2026-03-15' AND retire_to >= 1
+"""
+
+SYNC_BLOCKED_TEAMS_SQL = r"""
+SELECT team_id, DATE '2026-03-02' AS block_date FROM teams WHERE listmode >= 10
+"""

@@ -196,3 +196,68 @@ def run_hourly_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
     parsed.unpersist()
     totals.unpersist()
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states independently what some of the jobs above return.
+
+READ_LOGS_SQL = r"""
+SELECT file_name,
+       nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)', 1), '') AS feed,
+       CAST(try_strptime(nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)([0-9]{8})', 2), ''),
+                         '%Y%m%d') AS DATE) AS log_date,
+       TRY_CAST(nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)[0-9]{8}-([0-9]{2})', 2), '')
+                AS INTEGER) AS log_hour,
+       line
+FROM log_lines
+"""
+
+CHECK_DAY_GAPS_SQL = r"""
+WITH days AS (
+  SELECT DISTINCT nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)', 1), '') AS feed, log_date
+  FROM log_files),
+pairs AS (
+  SELECT feed, lag(log_date) OVER (PARTITION BY feed ORDER BY log_date) AS previous_date, log_date
+  FROM days)
+SELECT feed, previous_date, log_date, CAST(date_diff('day', previous_date, log_date) AS INTEGER) AS gap_days,
+       false AS fatal
+FROM pairs WHERE date_diff('day', previous_date, log_date) > 1
+"""
+
+FRESHNESS_SQL = r"""
+WITH f AS (
+  SELECT CASE nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)', 1), '')
+           WHEN 'ogr' THEN 'ogr' WHEN 'ogrng' THEN 'ogrng' WHEN 'rc572' THEN 'rc5' WHEN 'rc564' THEN 'rc5-64'
+         END AS project_type,
+         log_date, log_hour
+  FROM log_files WHERE landed_at <= TIMESTAMP '2026-03-20 12:00:00'),
+m AS (
+  SELECT project_type,
+         max(CAST(log_date AS TIMESTAMP) + to_hours(coalesce(log_hour, 23))) AS last_hour,
+         max(CASE WHEN log_hour = 23 OR log_hour IS NULL THEN log_date END) AS last_closed
+  FROM f GROUP BY project_type),
+t AS (
+  SELECT DISTINCT lower(project_type) AS project_type FROM projects
+  WHERE lower(project_type) IN ('ogr', 'ogrng', 'rc5', 'rc5-64'))
+SELECT t.project_type, m.last_hour, m.last_closed FROM t LEFT JOIN m USING (project_type)
+"""
+
+PENDING_LOGS_SQL = r"""
+WITH f AS (
+  SELECT nullif(regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)', 1), '') AS feed, file_name, codec,
+         CAST(log_date AS TIMESTAMP) + to_hours(coalesce(log_hour, 23)) AS stamp, landed_at
+  FROM log_files),
+due AS (
+  SELECT * FROM f
+  WHERE stamp > TIMESTAMP '2026-03-15 23:00:00' AND stamp <= TIMESTAMP '2026-03-19 23:00:00'
+    AND landed_at <= TIMESTAMP '2026-03-20 00:00:00'),
+held AS (
+  SELECT *, max(CASE WHEN codec = 'none' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY feed ORDER BY stamp, file_name
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS h
+  FROM due)
+SELECT feed, file_name, stamp,
+       CAST(row_number() OVER (PARTITION BY feed ORDER BY stamp, file_name) AS INTEGER) AS seq,
+       CAST(count(*) OVER (PARTITION BY feed) AS INTEGER) AS backlog
+FROM held WHERE h = 0
+"""
