@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from workledger.functions import columns as C
 from workledger.functions.numbering import dense_number
 from workledger.schemas import WORK
+from workledger.session import ensure_checkpoint_dir
 
 NEW_ID_CEILING = 1_000_000
 """New participant ids continue after the largest id below this bound; ids
@@ -320,6 +321,11 @@ def ingest_totals(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
     totals = day_rows(rows, log_files, projects).groupBy("project_id", "log_date", "email").agg(
         C.work(F.sum("_work")).alias("work_units"),
         F.sum("_lines").cast("bigint").alias("lines"))
+    # The day totals feed both the numbering of new addresses and the final
+    # join; writing them once to the checkpoint folder keeps the line scan
+    # and parse from running twice.
+    ensure_checkpoint_dir(totals.sparkSession)
+    totals = totals.checkpoint(eager=True)
     keys = participant_keys(participants).withColumnRenamed("email_key", "email")
     resolved = totals.join(keys, "email", "left")
     unknown = (resolved.filter(F.col("id").isNull())

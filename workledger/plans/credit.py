@@ -54,7 +54,10 @@ class Credits:
         """Credited history: raw id, credited id and team per project and day."""
         credited = identity.assign_credit(self.day_work, self.t.participants, self.entry)
         h = teams.assign_team(credited, self.t.team_joins)
-        return h.select("project_id", "date", "id", "credit_id", "team_id", "work_units")
+        h = h.select("project_id", "date", "id", "credit_id", "team_id", "work_units")
+        # The fact table every standings job reads: written once to the
+        # shared checkpoint folder rather than recomputed from the lines.
+        return h.checkpoint(eager=True)
 
     @cached_property
     def visible(self) -> DataFrame:

@@ -12,6 +12,8 @@ joins and aggregates over all projects at once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,26 +201,54 @@ def load_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 # --------------------------------------------------------- ordered close
 
+log = logging.getLogger(__name__)
+
+LINEAGE_DAYS = 7
+"""The close writes its state out at least this often (and after any day
+with merges, blocks or team moves), bounding what a lost executor redoes."""
+
+
 def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
     """Run the ordered daily close from ``start`` to ``end``.
 
     Per day: fold accounts retired that day into their targets (people and
     members), drop newly blocked people and teams and take blocked members'
     totals off their teams, move teamless history of people joining a team,
-    add the day's visible work, rank people and teams against yesterday.
-    Returns the final ``persons``, ``members``, ``teams`` and a per-day
-    ``log`` of totals.
+    then add the day's visible work. Ranks never feed later totals, so they
+    are computed for the published boards only: the last day, against the
+    day before. Returns the final ``persons``, ``members`` and ``teams`` and
+    a per-day ``log`` of totals.
     """
     t = c.t
     visible = materialize(c.visible, "visible")
     hist = materialize(c.history, "history")
-    person_work = visible.groupBy("project_id", "date", F.col("credit_id").alias("id")) \
-        .agg(F.sum("work_units").alias("work_units"))
+    person_work = materialize(
+        visible.groupBy("project_id", "date", F.col("credit_id").alias("id"))
+        .agg(F.sum("work_units").alias("work_units")), "person-work")
     team_rows = visible.filter("team_visible")
-    member_work = team_rows.groupBy("project_id", "date", F.col("credit_id").alias("id"),
-                                    "team_id").agg(F.sum("work_units").alias("work_units"))
-    team_work = team_rows.groupBy("project_id", "date", "team_id") \
-        .agg(F.sum("work_units").alias("work_units"))
+    member_work = materialize(
+        team_rows.groupBy("project_id", "date", F.col("credit_id").alias("id"), "team_id")
+        .agg(F.sum("work_units").alias("work_units")), "member-work")
+    team_work = materialize(
+        team_rows.groupBy("project_id", "date", "team_id")
+        .agg(F.sum("work_units").alias("work_units")), "team-work")
+    # Per-day changes, computed for all days at once and kept small.
+    retiring = materialize(
+        t.participants.filter((F.col("retire_date") >= C.lit_date(start))
+                              & (F.col("retire_date") <= C.lit_date(end))
+                              & (F.col("retire_to") >= 1)).select("id", "retire_to", "retire_date"),
+        "retiring")
+    joins_by_day = materialize(
+        t.team_joins.filter(F.col("join_date").between(C.lit_date(start), C.lit_date(end))),
+        "joins")
+    join_days = {r.join_date for r in joins_by_day.select("join_date").distinct().collect()}
+    retire_days = {r.retire_date for r in retiring.select("retire_date").distinct().collect()}
+    blocked_all = materialize(c.entry, "block-entry")
+    # Blocks only switch on: people blocked earlier are already gone and
+    # their credit is hidden from visible work, so removal runs on entry days.
+    block_days = {max(r.entered, start) for r in
+                  blocked_all.filter(F.col("entered") <= C.lit_date(end))
+                  .select("entered").distinct().collect()}
     empty_dates = [F.lit(None).cast("date").alias("first_date"),
                    F.lit(None).cast("date").alias("last_date"),
                    F.lit(0).cast("decimal(22,0)").alias("work_today"),
@@ -226,51 +256,58 @@ def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]
     persons = person_work.limit(0).select("project_id", "id", *empty_dates)
     members = member_work.limit(0).select("project_id", "id", "team_id", *empty_dates)
     team_st = team_work.limit(0).select("project_id", "team_id", *empty_dates)
-    prev_p = prev_t = None
+    prev_persons = prev_teams = None
     logs = []
     day = start
+    since_cut = 0
+    log.info("close inputs ready")
     while day <= end:
+        began = time.time()
         d = C.lit_date(day)
-        blocked = identity.sync_blocked_participants(c.entry, day, c.start)
-        bteams = identity.sync_blocked_teams(t.teams, day, c.start)
-        # 1. retire merges and blocks
-        persons = standings.merge_retired(persons, t.participants, c.entry, day)
-        members = standings.merge_retired_members(members.drop("work_today"), t.participants,
-                                                  c.entry, day)
-        persons = standings.drop_blocked_people(persons, blocked)
-        team_st = standings.remove_blocked(team_st, members, blocked, bteams)
-        members = standings.drop_blocked_people(members, blocked)
-        # 2. teamless history moves to newly joined teams
-        moved = teams.backfill_team(hist, t.team_joins, t.participants, day) \
-            .join(identity.propagate_blocks(c.entry, day), "id", "left_anti")
-        team_st = standings.apply_backfill(team_st, moved).drop("moved_members")
-        members = standings.apply_backfill_members(members, moved)
-        # 3. the day's visible work
+        prev_persons, prev_teams = persons, team_st
+        changed = False
+        if day in retire_days:
+            persons = standings.merge_retired(persons, t.participants, blocked_all, day)
+            members = standings.merge_retired_members(members.drop("work_today"), t.participants,
+                                                      blocked_all, day)
+            changed = True
+        if day in block_days:
+            blocked = blocked_all.filter(F.col("entered") <= d).select("id")
+            bteams = identity.sync_blocked_teams(t.teams, day, c.start)
+            persons = standings.drop_blocked_people(persons, blocked)
+            team_st = standings.remove_blocked(team_st, members, blocked, bteams)
+            members = standings.drop_blocked_people(members, blocked)
+            changed = True
+        if day in join_days:
+            blocked_now = blocked_all.filter(F.col("entered") <= d).select("id")
+            moved = teams.backfill_team(hist, t.team_joins, t.participants, day) \
+                .join(blocked_now, "id", "left_anti")
+            team_st = standings.apply_backfill(team_st, moved).drop("moved_members")
+            members = standings.apply_backfill_members(members, moved)
+            changed = True
         persons = H.advance(persons, person_work.filter(F.col("date") == d),
                             ["project_id", "id"], day)
         members = H.advance(members, member_work.filter(F.col("date") == d),
                             ["project_id", "id", "team_id"], day)
         team_st = H.advance(team_st, team_work.filter(F.col("date") == d),
                             ["project_id", "team_id"], day)
-        # 4. ranks against yesterday
-        ranked_p = standings.rank_standings(persons, "id")
-        ranked_t = standings.rank_standings(team_st, "team_id")
-        if prev_p is not None:
-            ranked_p = _with_previous(ranked_p, prev_p, "id", day)
-            ranked_t = _with_previous(ranked_t, prev_t, "team_id", day)
-        else:
-            ranked_p = _with_previous(ranked_p, None, "id", day)
-            ranked_t = _with_previous(ranked_t, None, "team_id", day)
-        persons = materialize(ranked_p, "persons")
-        team_st = materialize(ranked_t, "teams")
-        members = materialize(members, "members")
-        prev_p, prev_t = persons, team_st
+        since_cut += 1
+        if changed or since_cut >= LINEAGE_DAYS or day == end:
+            persons = materialize(persons, "persons")
+            members = materialize(members, "members")
+            team_st = materialize(team_st, "teams")
+            since_cut = 0
         logs.append(_day_log(persons, team_st, day))
+        log.info("closed %s in %.1fs", day, time.time() - began)
         day += dt.timedelta(days=1)
+    ranked_p = _with_previous(standings.rank_standings(persons, "id"),
+                              standings.rank_standings(prev_persons, "id"), "id", end)
+    ranked_t = _with_previous(standings.rank_standings(team_st, "team_id"),
+                              standings.rank_standings(prev_teams, "team_id"), "team_id", end)
     log = logs[0]
     for extra in logs[1:]:
         log = log.unionByName(extra)
-    return {"persons": persons, "members": members, "teams": team_st, "log": log}
+    return {"persons": ranked_p, "members": members, "teams": ranked_t, "log": log}
 
 
 def _with_previous(today: DataFrame, yesterday: DataFrame | None, key: str, day) -> DataFrame:
