@@ -188,6 +188,6 @@ def write_confirmed(stubs: DataFrame, path: str) -> None:
 STUB_LENGTHS_SQL = r"""
 SELECT stub_id, stub_marks, project_id,
        CAST(list_sum(list_transform(string_split(regexp_replace(stub_marks, '^.*/', ''), '-'),
-                                    x -> TRY_CAST(x AS INTEGER))) AS INTEGER) AS length
+                                    lambda x: TRY_CAST(x AS INTEGER))) AS INTEGER) AS length
 FROM stub_catalog
 """
