@@ -304,10 +304,10 @@ def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]
                               standings.rank_standings(prev_persons, "id"), "id", end)
     ranked_t = _with_previous(standings.rank_standings(team_st, "team_id"),
                               standings.rank_standings(prev_teams, "team_id"), "team_id", end)
-    log = logs[0]
+    day_logs = logs[0]
     for extra in logs[1:]:
-        log = log.unionByName(extra)
-    return {"persons": ranked_p, "members": members, "teams": ranked_t, "log": log}
+        day_logs = day_logs.unionByName(extra)
+    return {"persons": ranked_p, "members": members, "teams": ranked_t, "log": day_logs}
 
 
 def _with_previous(today: DataFrame, yesterday: DataFrame | None, key: str, day) -> DataFrame:
