@@ -7,6 +7,8 @@ ingest as a whole, with its side tables, is ``run_hourly_ingest``.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,3 +263,103 @@ SELECT feed, file_name, stamp,
        CAST(count(*) OVER (PARTITION BY feed) AS INTEGER) AS backlog
 FROM held WHERE h = 0
 """
+
+
+def _sql_file(name: str) -> str:
+    return (Path(__file__).parent / name).read_text()
+
+
+# Feed of a file and the project type it loads into (DuckDB expressions).
+_FEED = ("CASE WHEN file_name LIKE 'ogrng%' THEN 'ogrng' WHEN file_name LIKE 'ogr%' THEN 'ogr' "
+         "WHEN file_name LIKE 'rc572%' THEN 'rc572' WHEN file_name LIKE 'rc564%' THEN 'rc564' END")
+_FEED_TYPE = (f"CASE {_FEED} WHEN 'ogr' THEN 'ogr' WHEN 'ogrng' THEN 'ogrng' "
+              "WHEN 'rc572' THEN 'rc5' WHEN 'rc564' THEN 'rc5-64' END")
+
+NORMALIZE_LOGS_SQL = _sql_file("normalized_lines.sql")
+
+SANITIZE_EMAILS_SQL = f"""
+WITH normalized AS ({NORMALIZE_LOGS_SQL}),
+trimmed AS (SELECT *, ltrim(email, ' ') AS e FROM normalized)
+SELECT file_name, time_stamp,
+       CASE WHEN e NOT LIKE '%@%' OR e LIKE '%@%@%' OR e LIKE '@%' OR e LIKE '%@'
+                 OR contains(e, '[ <>]') THEN 'bad-address@fallback.invalid' ELSE e END AS email,
+       project_id, work_units, os, cpu, ver
+FROM trimmed
+"""
+
+CLAMP_PLATFORMS_SQL = f"""
+WITH normalized AS ({NORMALIZE_LOGS_SQL}),
+m AS (SELECT (SELECT max(cpu) FROM cpu_types) AS max_cpu, (SELECT max(os) FROM os_types) AS max_os)
+SELECT file_name, time_stamp, email, project_id, work_units,
+       CASE WHEN os < 0 OR os > coalesce(max_os + 20, os) THEN 0 ELSE os END AS os,
+       CASE WHEN cpu < 0 OR cpu > coalesce(max_cpu + 20, cpu) THEN 0 ELSE cpu END AS cpu,
+       ver
+FROM normalized, m
+"""
+
+BATCH_TOTALS_SQL = f"""
+WITH rows AS ({SANITIZE_EMAILS_SQL}),
+slots AS (
+  SELECT f.file_name, f.log_date, p.project_id, p.work_unit_import_multiplier AS mult
+  FROM log_files f JOIN projects p
+    ON lower(p.project_type) = {_FEED_TYPE.replace('file_name', 'f.file_name')} AND p.status = 'O'),
+agg AS (
+  SELECT file_name, project_id, min(time_stamp) AS first_date, count(*) AS row_count,
+         sum(work_units) AS work
+  FROM rows GROUP BY file_name, project_id)
+SELECT s.file_name, s.project_id, coalesce(a.first_date, s.log_date) AS first_date,
+       coalesce(a.row_count, 0) AS row_count,
+       CAST(coalesce(a.work, 0) * s.mult AS DECIMAL(22,0)) AS work_units
+FROM slots s LEFT JOIN agg a ON a.file_name = s.file_name AND a.project_id = s.project_id
+"""
+
+SKIPPED_ROWS_SQL = f"""
+WITH rows AS ({NORMALIZE_LOGS_SQL})
+SELECT r.file_name, r.project_id, count(*) AS skipped
+FROM rows r JOIN projects p
+  ON p.project_id = r.project_id AND p.status <> 'O'
+ AND lower(p.project_type) = {_FEED_TYPE.replace('file_name', 'r.file_name')}
+GROUP BY r.file_name, r.project_id
+"""
+
+CHECK_BATCH_DATES_SQL = f"""
+WITH totals AS ({BATCH_TOTALS_SQL})
+SELECT t.file_name, t.project_id, t.first_date, f.log_date
+FROM totals t JOIN log_files f USING (file_name)
+WHERE t.row_count > 0 AND t.first_date <> f.log_date
+"""
+
+CHECK_ROW_COUNTS_SQL = f"""
+WITH raw AS (SELECT file_name, count(*) AS n FROM log_lines GROUP BY file_name),
+acc AS (SELECT file_name, count(*) AS n FROM ({NORMALIZE_LOGS_SQL}) GROUP BY file_name),
+cnt AS (SELECT file_name, sum(row_count) AS n FROM ({BATCH_TOTALS_SQL}) GROUP BY file_name),
+skp AS (SELECT file_name, sum(skipped) AS n FROM ({SKIPPED_ROWS_SQL}) GROUP BY file_name),
+j AS (
+  SELECT f.file_name, coalesce(raw.n, 0) AS raw_lines, coalesce(acc.n, 0) AS accepted,
+         CAST(coalesce(cnt.n, 0) AS BIGINT) AS counted, CAST(coalesce(skp.n, 0) AS BIGINT) AS skipped
+  FROM log_files f LEFT JOIN raw USING (file_name) LEFT JOIN acc USING (file_name)
+       LEFT JOIN cnt USING (file_name) LEFT JOIN skp USING (file_name))
+SELECT file_name, raw_lines, accepted, counted, skipped, accepted - counted - skipped AS unknown,
+       accepted - counted - skipped = 0 AS ok
+FROM j
+"""
+
+ROLLUP_EMAILS_SQL = f"""
+WITH rows AS ({SANITIZE_EMAILS_SQL})
+SELECT r.project_id, lower(r.email) AS email_key, max(r.email) AS email,
+       CAST(sum(r.work_units * p.work_unit_import_multiplier) AS DECIMAL(22,0)) AS work_units
+FROM rows r JOIN log_files f USING (file_name)
+JOIN projects p ON p.project_id = r.project_id AND p.status = 'O'
+WHERE f.log_date = DATE '2026-03-15' AND r.time_stamp = DATE '2026-03-15'
+GROUP BY r.project_id, lower(r.email)
+"""
+
+ROLLUP_PLATFORMS_SQL = f"""
+WITH rows AS ({CLAMP_PLATFORMS_SQL})
+SELECT r.project_id, r.cpu, r.os, r.ver,
+       CAST(sum(r.work_units * p.work_unit_import_multiplier) AS DECIMAL(22,0)) AS work_units
+FROM rows r JOIN log_files f USING (file_name)
+JOIN projects p ON p.project_id = r.project_id AND p.status = 'O'
+WHERE f.log_date = DATE '2026-03-15' AND r.time_stamp = DATE '2026-03-15'
+GROUP BY r.project_id, r.cpu, r.os, r.ver
+"""
