@@ -30,6 +30,15 @@ CASES = {
     "apply_identity_changes": (credit.apply_identity_changes, credit.APPLY_IDENTITY_CHANGES_SQL),
     "sync_blocked_teams": (credit.sync_blocked_teams, credit.SYNC_BLOCKED_TEAMS_SQL),
     "stub_lengths": (verification.stub_lengths, verification.STUB_LENGTHS_SQL),
+    "day_results": (verification.day_results, verification.DAY_RESULTS_SQL),
+    "merge_results": (verification.merge_results, verification.MERGE_RESULTS_SQL),
+    "summarize_results": (verification.summarize_results, verification.SUMMARIZE_RESULTS_SQL),
+    "confirmed_stubs": (verification.confirmed_stubs, verification.CONFIRMED_STUBS_SQL),
+    "verification_run": (verification.verification_run, verification.VERIFICATION_RUN_SQL),
+    "submission_profile": (verification.submission_profile, verification.SUBMISSION_PROFILE_SQL),
+    "suspect_submitters": (verification.suspect_submitters, verification.SUSPECT_SUBMITTERS_SQL),
+    "conflicting_results": (verification.conflicting_results,
+                            verification.CONFLICTING_RESULTS_SQL),
 }
 
 

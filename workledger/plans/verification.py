@@ -191,3 +191,94 @@ SELECT stub_id, stub_marks, project_id,
                                     lambda x: TRY_CAST(x AS INTEGER))) AS INTEGER) AS length
 FROM stub_catalog
 """
+
+# Accepted verification returns of ruler feeds, with the account and the
+# catalogue stub they match (unknown addresses and stubs drop out).
+_RETURNS_SQL = r"""
+WITH lines AS (
+  SELECT l.file_name, string_split(l.line, ',') AS f FROM log_lines l
+  WHERE l.file_name LIKE 'ogr%'),
+fields AS (
+  SELECT file_name, ltrim(f[3], ' ') AS email, f[4] AS stub_marks,
+         TRY_CAST(f[5] AS BIGINT) AS nodecount, TRY_CAST(f[6] AS INT) AS os_type,
+         TRY_CAST(f[7] AS INT) AS cpu_type, TRY_CAST(f[8] AS INT) AS version, f AS raw
+  FROM lines WHERE len(f) = 9),
+accepted AS (
+  SELECT * FROM fields
+  WHERE regexp_full_match(raw[5], '-?[0-9]+') AND nodecount IS NOT NULL
+    AND regexp_full_match(raw[6], '-?[0-9]+') AND os_type IS NOT NULL
+    AND regexp_full_match(raw[7], '-?[0-9]+') AND cpu_type IS NOT NULL
+    AND regexp_full_match(raw[8], '-?[0-9]+') AND version IS NOT NULL
+    AND NOT (version <= 8012 AND os_type = 1)
+    AND (stub_marks LIKE '24%' OR stub_marks LIKE '25%')),
+accounts AS (SELECT lower(email) AS key, min(id) AS id FROM participants GROUP BY lower(email)),
+people AS (
+  SELECT id, CASE WHEN retire_to IS NOT NULL AND retire_to <> 0 THEN retire_to ELSE id END AS stats_id
+  FROM participants)
+SELECT a.file_name, fl.log_date, ac.id, pe.stats_id, s.stub_id, s.stub_marks, s.project_id,
+       a.nodecount, a.os_type, a.cpu_type, a.version
+FROM accepted a
+JOIN accounts ac ON ac.key = lower(a.email)
+JOIN stub_catalog s ON s.stub_marks = a.stub_marks
+JOIN people pe ON pe.id = ac.id
+LEFT JOIN log_files fl ON fl.file_name = a.file_name
+"""
+
+
+def _merged_sql(first: str, last: str) -> str:
+    return f"""
+SELECT id, stub_id, nodecount, os_type, cpu_type, version, count(*) AS return_count
+FROM ({_RETURNS_SQL})
+WHERE log_date BETWEEN DATE '{first}' AND DATE '{last}'
+GROUP BY id, stub_id, nodecount, os_type, cpu_type, version
+"""
+
+
+DAY_RESULTS_SQL = _merged_sql("2026-03-15", "2026-03-15")
+
+MERGE_RESULTS_SQL = _merged_sql("2026-03-02", "2026-03-29")
+
+SUMMARIZE_RESULTS_SQL = f"""
+WITH m AS ({MERGE_RESULTS_SQL}),
+people AS (
+  SELECT id, CASE WHEN retire_to IS NOT NULL AND retire_to <> 0 THEN retire_to ELSE id END AS stats_id
+  FROM participants)
+SELECT m.stub_id, m.nodecount, s.project_id, count(DISTINCT p.stats_id) AS participants,
+       max(m.version) AS max_client
+FROM m JOIN people p USING (id) JOIN stub_catalog s USING (stub_id)
+GROUP BY m.stub_id, m.nodecount, s.project_id
+"""
+
+CONFIRMED_STUBS_SQL = f"""
+SELECT s.stub_id, s.stub_marks, s.project_id FROM stub_catalog s
+WHERE s.stub_id IN (SELECT stub_id FROM ({SUMMARIZE_RESULTS_SQL})
+                    WHERE participants >= 2 AND max_client >= 8014)
+"""
+
+VERIFICATION_RUN_SQL = f"""
+SELECT stub_id, stub_marks, project_id, nodecount, count(DISTINCT stats_id) AS people,
+       max(version) AS max_client
+FROM ({_RETURNS_SQL})
+GROUP BY stub_id, stub_marks, project_id, nodecount
+HAVING count(DISTINCT stats_id) >= 2 AND max(version) >= 8014
+"""
+
+SUBMISSION_PROFILE_SQL = f"""
+SELECT id, count(*) AS returned, count(DISTINCT stub_id) AS uniq_stubs
+FROM ({_RETURNS_SQL}) GROUP BY id
+"""
+
+SUSPECT_SUBMITTERS_SQL = f"""
+SELECT p.id, lower(pa.email) AS email, p.returned, p.uniq_stubs, p.returned // p.uniq_stubs AS ratio
+FROM ({SUBMISSION_PROFILE_SQL}) p JOIN participants pa USING (id)
+WHERE p.returned > 100 AND p.returned // p.uniq_stubs > 2
+"""
+
+CONFLICTING_RESULTS_SQL = f"""
+WITH m AS ({MERGE_RESULTS_SQL}),
+multi AS (SELECT stub_id FROM m GROUP BY stub_id HAVING count(DISTINCT nodecount) >= 2)
+SELECT m.stub_id, s.stub_marks, m.id, lower(pa.email) AS email, m.nodecount, m.os_type,
+       m.cpu_type, m.version, m.return_count
+FROM m JOIN multi USING (stub_id) JOIN stub_catalog s USING (stub_id)
+JOIN participants pa ON pa.id = m.id
+"""
