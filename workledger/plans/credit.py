@@ -78,19 +78,30 @@ class Credits:
         return standings.member_totals(self.visible, through)
 
 
-def day_chain(lg: Ledger, day) -> DataFrame:
-    """Day ``D`` as the hourly ingest leaves it, credited and with teams:
-    ``project_id, id, credit_id, team_id, work_units``."""
+def day_accumulated(lg: Ledger, day) -> DataFrame:
+    """The open-day person table of ``D`` after all its files (new
+    addresses registered against the participant table as given)."""
     t = lg.t
     roll = ingest.rollup_emails(lg.sanitized, t.log_files, t.projects, day)
     resolved = ingest.resolve_ids(roll, t.participants)
     registered = ingest.register_participants(resolved, t.participants, day)
-    acc = ingest.accumulate_day(resolved, registered).drop("credit_id", "team_id")
-    credited = identity.assign_credit(acc, t.participants, identity.block_entry(t.participants),
-                                      day)
+    return ingest.accumulate_day(resolved, registered)
+
+
+def credit_day(lg: Ledger, acc: DataFrame, day) -> DataFrame:
+    """An open-day person table credited and stamped with teams."""
+    t = lg.t
+    credited = identity.assign_credit(acc.drop("credit_id", "team_id"), t.participants,
+                                      identity.block_entry(t.participants), day)
     return teams.assign_team(credited, t.team_joins, day)
 
 
+def day_chain(lg: Ledger, day) -> DataFrame:
+    """Day ``D`` as the hourly ingest leaves it, credited and with teams:
+    ``project_id, id, credit_id, team_id, work_units``."""
+    return credit_day(lg, day_accumulated(lg, day), day)
+
+
 # -------------------------------------------------------------- entry points
 
 def _credits(spark: SparkSession, tables_dir: str) -> Credits:

@@ -23,7 +23,7 @@ from workledger.operators import history as H
 from workledger.operators import identity, ingest, standings, teams
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
-from workledger.plans.credit import Credits, day_chain
+from workledger.plans.credit import Credits, credit_day, day_accumulated
 from workledger.session import materialize
 
 
@@ -54,18 +54,17 @@ def audit_checks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
     (d) must agree: checks 1 a=b, 2 b=c, 3 c=d, 4 a=d."""
     lg = Ledger(spark, tables_dir)
     t = lg.t
-    c = Credits(lg)
-    d = C.lit_date(day)
-    roll = ingest.rollup_emails(lg.sanitized, t.log_files, t.projects, day)
-    resolved = ingest.resolve_ids(roll, t.participants)
-    registered = ingest.register_participants(resolved, t.participants, day)
-    a = ingest.accumulate_day(resolved, registered).groupBy("project_id").agg(
-        F.sum("work_units").alias("a"))
-    b = day_chain(lg, day).groupBy("project_id").agg(F.sum("work_units").alias("b"))
+    acc = day_accumulated(lg, day)
+    a = acc.groupBy("project_id").agg(F.sum("work_units").alias("a"))
+    # The history append and the day's summary both take the credited,
+    # team-stamped day (the summary keeps only open projects); neither needs
+    # the rest of the span.
+    chain = credit_day(lg, acc, day)
+    b = chain.groupBy("project_id").agg(F.sum("work_units").alias("b"))
     pc = ingest.rollup_platforms(lg.clamped, t.log_files, t.projects, day) \
         .groupBy("project_id").agg(F.sum("work_units").alias("c"))
-    s = c.history.filter(F.col("date") == d).join(
-        F.broadcast(t.projects.filter(F.col("status") == "O").select("project_id")), "project_id") \
+    s = chain.join(F.broadcast(t.projects.filter(F.col("status") == "O").select("project_id")),
+                   "project_id") \
         .groupBy("project_id").agg(F.sum("work_units").alias("d"))
     m = a.join(b, "project_id", "full_outer").join(pc, "project_id", "full_outer") \
         .join(s, "project_id", "full_outer")
