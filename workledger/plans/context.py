@@ -4,6 +4,11 @@ A ``Ledger`` holds the tables and the intermediate DataFrames most jobs start
 from (parsed lines, normalized rows, cleaned rows). Nothing is computed until
 an action runs; the views only share plan fragments, so Catalyst can still
 prune columns and reuse exchanges across them.
+
+A ledger opened for one log day (``day=...``) reads only the lines of the
+files listed for that day. Single-day jobs count nothing else, and the parse
+is fenced so that later filters cannot reach below it; restricting the lines
+first keeps their cost proportional to one day rather than to the whole store.
 """
 
 from __future__ import annotations
@@ -11,21 +16,39 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from workledger.functions import columns as C
 from workledger.operators import clean, parse
 from workledger.sources.tables import Tables
 
 
 class Ledger:
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 fallback: str = clean.DEFAULT_FALLBACK):
+                 fallback: str = clean.DEFAULT_FALLBACK, day=None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.fallback = fallback
+        self.day = None if day is None else C.as_date(day)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The raw lines this ledger reads: all of them, or one day's files.
+
+        A day's file names are a bounded list (feeds x nodes x 25 hours), so
+        they go to the scan as a literal IN filter, where Parquet row-group
+        statistics on ``file_name`` skip the other days.
+        """
+        if self.day is None:
+            return self.t.log_lines
+        names = [r.file_name for r in self.t.log_files
+                 .filter(F.col("log_date") == C.lit_date(self.day))
+                 .select("file_name").collect()]
+        return self.t.log_lines.filter(F.col("file_name").isin(names))
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse.parse_lines(self.t.log_lines)
+        return parse.parse_lines(self.lines)
 
     @cached_property
     def normalized(self) -> DataFrame:

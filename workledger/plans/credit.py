@@ -125,24 +125,24 @@ def sync_blocked_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -
 
 
 def assign_credit(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir), day)
+    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
     return chain.select("project_id", "id", "credit_id", "work_units")
 
 
 def assign_team(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir), day)
+    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
     return chain.select("project_id", "id", "credit_id", "team_id", "work_units")
 
 
 def visible_work(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     rows = day_chain(lg, day).withColumn("date", C.lit_date(day))
     v = standings.visible_facts(rows, identity.block_entry(lg.t.participants), lg.t.teams)
     return standings.visible_work(v, day)
 
 
 def append_history(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir), day)
+    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
     return chain.select("project_id", C.lit_date(day).alias("date"), "id", "team_id",
                         "work_units")
 

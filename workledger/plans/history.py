@@ -52,7 +52,7 @@ def audit_checks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
     """Per open project with work on ``day``: open-day person work (a),
     person history for the day (b), platform work (c) and the day's summary
     (d) must agree: checks 1 a=b, 2 b=c, 3 c=d, 4 a=d."""
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     t = lg.t
     acc = day_accumulated(lg, day)
     a = acc.groupBy("project_id").agg(F.sum("work_units").alias("a"))

@@ -105,12 +105,12 @@ def route_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollup_emails(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     return ingest.rollup_emails(lg.sanitized, lg.t.log_files, lg.t.projects, day)
 
 
 def rollup_platforms(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     return ingest.rollup_platforms(lg.clamped, lg.t.log_files, lg.t.projects, day)
 
 
@@ -120,23 +120,23 @@ def _resolved(lg: Ledger, day) -> DataFrame:
 
 
 def resolve_ids(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return _resolved(Ledger(spark, tables_dir), day)
+    return _resolved(Ledger(spark, tables_dir, day=day), day)
 
 
 def register_participants(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     return ingest.register_participants(_resolved(lg, day), lg.t.participants, day)
 
 
 def accumulate_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     resolved = _resolved(lg, day)
     registered = ingest.register_participants(resolved, lg.t.participants, day)
     return ingest.accumulate_day(resolved, registered)
 
 
 def auto_join_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir)
+    lg = Ledger(spark, tables_dir, day=day)
     resolved = _resolved(lg, day)
     registered = ingest.register_participants(resolved, lg.t.participants, day)
     candidates = (resolved.filter(F.col("id").isNotNull()).select("id", "email")
