@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
 from workledger.functions.numbering import dense_number
+from workledger.functions.sizing import broadcast_if_small
 from workledger.schemas import WORK
 from workledger.session import ensure_checkpoint_dir
 
@@ -38,7 +39,7 @@ def project_dim(projects: DataFrame, status: str | None = "O") -> DataFrame:
         p = p.filter(F.col("status") == "O")
     elif status == "closed":
         p = p.filter(F.col("status") != "O")
-    return F.broadcast(p)
+    return broadcast_if_small(p, projects)
 
 
 def file_dim(log_files: DataFrame) -> DataFrame:
@@ -281,8 +282,8 @@ def auto_join_teams(candidates: DataFrame, team_joins: DataFrame, domain_rules:
                     day) -> DataFrame:
     """Team joins for submitters whose address domain has a rule and who have
     never been in a team. ``candidates`` has ``id`` and ``email``."""
-    rules = F.broadcast(domain_rules.groupBy(F.lower("domain").alias("domain"))
-                        .agg(F.min("team_id").alias("team_id")))
+    rules = broadcast_if_small(domain_rules.groupBy(F.lower("domain").alias("domain"))
+                               .agg(F.min("team_id").alias("team_id")), domain_rules)
     c = candidates.select(F.col("id").alias("participant_id"),
                           C.domain_of(F.col("email")).alias("domain"))
     ever = team_joins.select("participant_id")

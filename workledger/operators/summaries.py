@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
+from workledger.functions.sizing import broadcast_if_small
 
 
 def platform_summary(platform_days: DataFrame, day) -> DataFrame:
@@ -45,7 +46,8 @@ def daily_summary_series(history: DataFrame, visible: DataFrame, projects: DataF
     """
     s, e = C.lit_date(start), C.lit_date(end)
     h = history.filter(F.col("date").between(s, e))
-    open_p = F.broadcast(projects.filter(F.col("status") == "O").select("project_id"))
+    open_p = broadcast_if_small(projects.filter(F.col("status") == "O").select("project_id"),
+                                projects)
     day = (h.join(open_p, "project_id")
            .groupBy("project_id", "date").agg(
                C.work(F.sum("work_units")).alias("work_units"),

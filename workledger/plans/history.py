@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
+from workledger.functions.sizing import broadcast_if_small
 from workledger.operators import history as H
 from workledger.operators import identity, ingest, standings, teams
 from workledger.plans import defaults
@@ -63,8 +64,8 @@ def audit_checks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
     b = chain.groupBy("project_id").agg(F.sum("work_units").alias("b"))
     pc = ingest.rollup_platforms(lg.clamped, t.log_files, t.projects, day) \
         .groupBy("project_id").agg(F.sum("work_units").alias("c"))
-    s = chain.join(F.broadcast(t.projects.filter(F.col("status") == "O").select("project_id")),
-                   "project_id") \
+    s = chain.join(broadcast_if_small(t.projects.filter(F.col("status") == "O")
+                                      .select("project_id"), t.projects), "project_id") \
         .groupBy("project_id").agg(F.sum("work_units").alias("d"))
     m = a.join(b, "project_id", "full_outer").join(pc, "project_id", "full_outer") \
         .join(s, "project_id", "full_outer")
