@@ -17,14 +17,17 @@ from workledger.session import ensure_checkpoint_dir
 class Verification:
     """Lazily built verification views over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, start=defaults.SPAN_START):
-        self.lg = Ledger(spark, tables_dir)
+    def __init__(self, spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
+                 day=None):
+        """``day`` limits the lines read to that log day's files, for jobs
+        that count one day's returns only."""
+        self.lg = Ledger(spark, tables_dir, day=day)
         self.t = self.lg.t
         self.start = C.as_date(start)
 
     @cached_property
     def filtered(self) -> DataFrame:
-        return parse.filter_results(self.t.log_lines)
+        return parse.filter_results(self.lg.lines)
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -51,7 +54,7 @@ class Verification:
 
 
 def day_results(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return verify.day_results(Verification(spark, tables_dir).dated_rows, day)
+    return verify.day_results(Verification(spark, tables_dir, day=day).dated_rows, day)
 
 
 def merge_results(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
