@@ -29,7 +29,7 @@ BASE = {
 }
 """Phrases whose every place is counted."""
 
-V = r"(?:version |v )?"
+V = r"(?:version |v ?)?"
 
 NAMES = {
     # label: (keyword, expression for its name in running text)
