@@ -140,7 +140,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10,
     held = (points.select("vec_id", "point", "size", spread.alias("shard"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     asked = points.filter("asks").select(
-        "vec_id", "point", "size", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
+        *[F.col(c).alias(c) for c in ("vec_id", "point", "size")], F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
     keys = ["size", "shard", "block"]
 
     def search(part: DataFrame, queries: DataFrame) -> DataFrame:
