@@ -3,9 +3,10 @@
 A window is ``WINDOW`` consecutive words. Its minimiser is the smallest hash
 among its word triples, so equal windows have equal minimisers. Consecutive
 windows of a document that share one travel together, as one packed string,
-to the task of that minimiser. There they arrive sorted by minimiser and
-document, and a window met before in a smaller document is a repeat. Strings
-are compared whole; hashes only choose the task.
+to the bucket of that minimiser. A task sends its strings for one bucket as
+one compressed block of rows. There they are sorted by minimiser and document,
+and a window met before in a smaller document is a repeat. Strings are
+compared whole; hashes only choose the bucket.
 
 Before anything travels, each task settles repeats among its own documents:
 only the smallest document of a string goes on. A passage that a third of
@@ -27,10 +28,12 @@ from workledger.llm.rows import raw_bytes
 
 WINDOW = 13
 TRIPLE = 3
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 """Text whose packed strings a task compares at a time."""
 
-RUNS = "minimiser long, doc_id long, text_hash long, first int, windows int, packed binary"
+RUNS = pa.schema([("minimiser", pa.int32()), ("doc_id", pa.int64()), ("text_hash", pa.int64()),
+                  ("first", pa.int32()), ("windows", pa.int32()), ("packed", pa.binary())])
+RUNS_SQL = "minimiser int, doc_id long, text_hash long, first int, windows int, packed binary"
 
 
 def minimisers(words: list[bytes]) -> np.ndarray:
@@ -43,7 +46,8 @@ def minimisers(words: list[bytes]) -> np.ndarray:
     while span * 2 <= WINDOW - TRIPLE + 1:
         low, span = np.minimum(low[:-span], low[span:]), span * 2
     rest = WINDOW - TRIPLE + 1 - span
-    return np.minimum(low[:-rest], low[rest:]) if rest else low
+    low = np.minimum(low[:-rest], low[rest:]) if rest else low
+    return (low >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def runs(text: bytes | None) -> Iterator[tuple[int, int, int, bytes]]:
@@ -54,7 +58,7 @@ def runs(text: bytes | None) -> Iterator[tuple[int, int, int, bytes]]:
         return
     low = minimisers(words)
     starts = [0, *(np.flatnonzero(low[1:] != low[:-1]) + 1).tolist()]
-    for key, start, end in zip(low[starts].view(np.int64).tolist(), starts, [*starts[1:], len(low)]):
+    for key, start, end in zip(low[starts].tolist(), starts, [*starts[1:], len(low)]):
         yield key, start, end - start, b" ".join(words[start:end + WINDOW - 1])
 
 
@@ -72,19 +76,37 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int,
     yield sorted(block)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that must be compared; those of known repeats come unpacked."""
-    for block in _blocks(batches):
-        smallest: dict[bytes, int] = {}
-        rows: tuple[list, ...] = ([], [], [], [], [], [])
-        for doc_id, text_hash, text in block:
-            for key, start, count, packed in runs(text):
-                repeated = smallest.setdefault(packed, doc_id) < doc_id
-                for into, value in zip(rows, (key, doc_id, text_hash, start, count, None if repeated else packed)):
-                    into.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(rows, kinds)],
-                                         ["minimiser", "doc_id", "text_hash", "first", "windows", "packed"])
+def _block_runs(block: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    """Runs that must be compared; those of known repeats come without their words."""
+    smallest: dict[bytes, int] = {}
+    rows: tuple[list, ...] = ([], [], [], [], [], [])
+    for doc_id, text_hash, text in block:
+        for key, start, count, packed in runs(text):
+            repeated = smallest.setdefault(packed, doc_id) < doc_id
+            for into, value in zip(rows, (key, doc_id, text_hash, start, count, None if repeated else packed)):
+                into.append(value)
+    return pa.RecordBatch.from_arrays([pa.array(r, f.type) for r, f in zip(rows, RUNS)], schema=RUNS)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The runs of each block of documents, compressed per bucket."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+    for cut in map(_block_runs, _blocks(batches)):
+        bucket = cut.column("minimiser").to_numpy() % buckets
+        order = np.argsort(bucket, kind="stable")
+        used, starts = np.unique(bucket[order], return_index=True)
+        for number, members in zip(used.tolist(), np.split(order, starts[1:])):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, RUNS, options=options) as stream:
+                stream.write_batch(cut.take(pa.array(members)))
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([sink.getvalue().to_pybytes()])],
+                                             ["bucket", "block"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.column("block"):
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +150,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, first, windows``: ranges of windows whose words
     also stand in a document with a smaller id."""
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = (docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
            .select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-           .mapInArrow(_cut, RUNS))
-    return (cut.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
+           .mapInArrow(lambda batches: _cut(batches, buckets), "bucket int, block binary"))
+    return (cut.repartitionById(buckets, "bucket").mapInArrow(_unpack, RUNS_SQL).sortWithinPartitions("minimiser", "doc_id")
             .mapInArrow(_compare, "doc_id long, text_hash long, first int, windows int"))
 
 
