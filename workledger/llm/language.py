@@ -56,10 +56,12 @@ def fit(labelled: DataFrame, rows_per_language: int = 5_000, smoothing: float =
     answers ``und`` to everything.
     """
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    seen = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not seen:
+        return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))
+    size = F.create_map(*[F.lit(x) for pair in seen.items() for x in pair])[F.col("lang")]
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = (labelled.join(sizes.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang"))
-              .filter(share * F.col("n") < rows_per_language).select("lang", "text"))
+    sample = labelled.filter(share * size < rows_per_language).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -75,13 +77,12 @@ def fit(labelled: DataFrame, rows_per_language: int = 5_000, smoothing: float =
 
     counted = (sample.repartition(16).mapInArrow(count, "lang string, bucket long, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    seen = {r["lang"]: r["n"] for r in sizes.collect()}
     languages = sorted(set(counted["lang"]))
     n = np.full((BUCKETS, len(languages)), smoothing)
     columns = counted["lang"].map({lang: i for i, lang in enumerate(languages)})
     n[counted["bucket"].to_numpy(np.int64), columns.to_numpy(np.int64)] += counted["n"].to_numpy(np.float64)
     prior = np.log(np.array([seen[lang] for lang in languages], dtype=float))
-    return LanguageModel(languages, prior - np.log(max(1, sum(seen.values()))), np.log(n / n.sum(axis=0)))
+    return LanguageModel(languages, prior - np.log(sum(seen.values())), np.log(n / n.sum(axis=0)))
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
