@@ -84,6 +84,23 @@ def test_backfill_moves_only_teamless_work(spark):
     assert (r[0].first_date, r[0].last_date) == (D - dt.timedelta(days=3), D - dt.timedelta(days=1))
 
 
+def test_backfill_counts_a_self_retired_joiner_once(spark):
+    hist = spark.createDataFrame([(24, D - dt.timedelta(days=3), 10, None, Decimal(10))],
+                                 "project_id int, date date, id bigint, team_id bigint, work_units decimal(22,0)")
+    tj = spark.createDataFrame([(10, 6, D, None)],
+                               "participant_id bigint, team_id bigint, join_date date, last_date date")
+    p = people(spark, [(10, "a@x", 0, 10, D, D)])
+    assert [r.work_units for r in teams.backfill_team(hist, tj, p, D).collect()] == [Decimal(10)]
+
+
+def test_newcomers_count_on_their_first_date_only(spark):
+    later = D + dt.timedelta(days=1)
+    facts = spark.createDataFrame([(8, later, 1), (8, D, 1), (8, later, 2), (24, later, 1), (8, D, 1)],
+                                  "project_id int, date date, credit_id bigint")
+    got = {tuple(r) for r in standings.newcomers(facts, "credit_id").collect()}
+    assert got == {(8, D, 1), (8, later, 1), (24, later, 1)}
+
+
 def test_merge_retired_folds_into_target(spark):
     p = people(spark, [(1, "a@x", 0, 0, None, D), (2, "b@x", 0, 1, D, D)])
     st = spark.createDataFrame([

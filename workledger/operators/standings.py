@@ -81,6 +81,12 @@ def _retiring(participants: DataFrame, entry: DataFrame, day) -> DataFrame:
         "id", "_target", F.coalesce("_blocked", F.lit(False)).alias("_blocked"))
 
 
+def newcomers(facts: DataFrame, who: str) -> DataFrame:
+    """``project_id, date, n``: how many ``who`` have their first day then."""
+    return (facts.groupBy("project_id", who).agg(F.min("date").alias("date"))
+            .groupBy("project_id", "date").agg(F.count(F.lit(1)).alias("n")))
+
+
 def merge_retired(standings: DataFrame, participants: DataFrame, entry: DataFrame,
                   day) -> DataFrame:
     """Fold accounts retired on ``day`` into their targets: totals and

@@ -58,7 +58,8 @@ def backfill_team(history: DataFrame, team_joins: DataFrame, participants: DataF
     aliases = participants.filter(F.col("retire_to") >= 1) \
         .select(F.col("id"), F.col("retire_to").alias("person"))
     owners = (joiners.select("person", F.col("person").alias("id"))
-              .unionByName(aliases.join(joiners.select("person"), "person")))
+              .unionByName(aliases.join(joiners.select("person"), "person"))
+              .distinct())  # an account may be retired into itself
     rows = (history.filter(F.col("team_id").isNull() & (F.col("date") < d))
             .join(owners, "id")
             .join(joiners, "person")
