@@ -14,10 +14,11 @@ from workledger.operators import ingest
 def test_day_ledger_matches_full_store(spark, data_dir, day):
     tables = os.path.join(data_dir, "sf0.001")
     full, one = Ledger(spark, tables), Ledger(spark, tables, day=day)
-    for make in (lambda lg: credit.day_chain(lg, day),
-                 lambda lg: ingest.rollup_platforms(lg.clamped, lg.t.log_files,
-                                                    lg.t.projects, day)):
-        a, b = make(full), make(one)
+    until = Ledger(spark, tables, day=day, since="2026-03-02")
+    for part, make in ((until, lambda lg: credit.day_chain(lg, day)),
+                       (one, lambda lg: ingest.rollup_platforms(lg.clamped, lg.t.log_files,
+                                                                lg.t.projects, day))):
+        a, b = make(full), make(part)
         assert a.exceptAll(b).count() == 0
         assert b.exceptAll(a).count() == 0
 

@@ -11,7 +11,8 @@ values only:
 2. range-partition those counts by (group, value desc) and take running
    sums inside each partition;
 3. add, per partition and group, the total of earlier partitions (one row
-   per partition and group, tiny);
+   per partition and group; with many groups, such as teams, that is no small
+   table, so the join is left to adaptive execution);
 4. join the rank back on (group, value).
 """
 
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workledger.session import ensure_checkpoint_dir
+
 
 def rank_desc(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows of the same group with a larger
@@ -30,6 +33,9 @@ def rank_desc(df: DataFrame, group: list[str], value: str, out: str) -> DataFram
     counts = df.groupBy(*group, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(n, *group, F.col("_v").desc_nulls_last()) \
         .withColumn("_part", F.spark_partition_id())
+    # The range bounds are sampled; writing the counts fixes them for both uses.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     local = Window.partitionBy("_part", *group).orderBy(F.col("_v").desc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_local_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
@@ -38,7 +44,7 @@ def rank_desc(df: DataFrame, group: list[str], value: str, out: str) -> DataFram
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_tot.select("_part", *group,
                               F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_off"))
-    ranks = ranged.join(F.broadcast(offsets), ["_part", *group]).select(
+    ranks = ranged.join(offsets, ["_part", *group]).select(
         *group, "_v", (F.col("_off") + F.col("_local_before") + 1).cast("int").alias(out))
     keyed = df.withColumn("_v", v)
     return keyed.join(ranks, [*group, "_v"], "left").drop("_v")

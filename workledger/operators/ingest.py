@@ -253,13 +253,35 @@ def next_id_base(participants: DataFrame) -> Column:
     return F.coalesce(top, F.lit(0).cast("bigint"))
 
 
+def number_new(addresses: DataFrame, order_by: list[str], participants: DataFrame) -> DataFrame:
+    """Give each row a new ``id``: consecutive after the largest id below the
+    reserved range, and past that range's ids once the room below it is used."""
+    numbered = dense_number(addresses, order_by, "id", start=next_id_base(participants) + 1)
+    top = participants.select(F.max("id")).scalar()
+    past = F.col("id") - NEW_ID_CEILING
+    beyond = F.greatest(top + 1, F.lit(NEW_ID_CEILING).cast("bigint")) + past
+    return numbered.withColumn("id", F.when(past < 0, F.col("id")).otherwise(beyond))
+
+
+def address_ids(seen: DataFrame, participants: DataFrame) -> DataFrame:
+    """``email, id`` of every lower-cased address in ``seen`` (``email, date``).
+
+    Unknown addresses get new ids in order of the first date they were seen,
+    then address, so a later day never changes an id.
+    """
+    firsts = seen.groupBy("email").agg(F.min("date").alias("_first"))
+    keys = participant_keys(participants).withColumnRenamed("email_key", "email")
+    new = number_new(firsts.join(keys, "email", "left_anti"), ["_first", "email"], participants)
+    return (firsts.join(keys, "email").select("email", "id")
+            .unionByName(new.select("email", "id")))
+
+
 def register_participants(resolved: DataFrame, participants: DataFrame, day) -> DataFrame:
     """New participant rows for the day's unknown addresses: consecutive ids
     after the largest id below one million, in address order."""
     unknown = (resolved.filter(F.col("id").isNull())
                .groupBy("email_key").agg(F.max("email").alias("email")))
-    numbered = dense_number(unknown, ["email_key"], "id", start=next_id_base(participants) + 1)
-    return numbered.select(
+    return number_new(unknown, ["email_key"], participants).select(
         "id", "email", "email_key",
         C.lit_date(day).alias("created"),
         F.lit(0).alias("listmode"),
@@ -267,12 +289,11 @@ def register_participants(resolved: DataFrame, participants: DataFrame, day) ->
         F.lit(None).cast("date").alias("retire_date"))
 
 
-def accumulate_day(resolved: DataFrame, registered: DataFrame) -> DataFrame:
+def accumulate_day(day_work: DataFrame, day) -> DataFrame:
     """The open-day person table: work per project and participant id, with
-    credit starting at the id and no team yet."""
-    new_ids = registered.select("email_key", F.col("id").alias("_new"))
-    r = resolved.join(new_ids, "email_key", "left").withColumn(
-        "id", F.coalesce("id", "_new"))
+    credit starting at the id and no team yet. ``day_work`` has ``project_id,
+    date, id, work_units``."""
+    r = day_work.filter(F.col("date") == C.lit_date(day))
     return r.groupBy("project_id", "id").agg(C.work(F.sum("work_units")).alias("work_units")) \
         .select("project_id", "id", F.col("id").alias("credit_id"),
                 F.lit(None).cast("bigint").alias("team_id"), "work_units")
@@ -315,9 +336,8 @@ def ingest_totals(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
                   participants: DataFrame) -> DataFrame:
     """Per project, log day and lower-cased address: id, work and lines.
 
-    Unknown addresses get new ids in order of the first day they were seen,
-    then address, after the largest id below one million -- the ids a daily
-    registration would have handed out, stable across days and projects.
+    An unknown address has one new id on all days and in all projects
+    (``address_ids``).
     """
     totals = day_rows(rows, log_files, projects).groupBy("project_id", "log_date", "email").agg(
         C.work(F.sum("_work")).alias("work_units"),
@@ -327,15 +347,30 @@ def ingest_totals(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
     # and parse from running twice.
     ensure_checkpoint_dir(totals.sparkSession)
     totals = totals.checkpoint(eager=True)
-    keys = participant_keys(participants).withColumnRenamed("email_key", "email")
-    resolved = totals.join(keys, "email", "left")
-    unknown = (resolved.filter(F.col("id").isNull())
-               .groupBy("email").agg(F.min("log_date").alias("_first")))
-    new_ids = dense_number(unknown, ["_first", "email"], "_new",
-                           start=next_id_base(participants) + 1).drop("_first")
-    return (resolved.join(new_ids, "email", "left")
-            .select("project_id", "log_date", "email",
-                    F.coalesce("id", "_new").alias("id"), "work_units", "lines"))
+    ids = address_ids(totals.select("email", F.col("log_date").alias("date")), participants)
+    return totals.join(ids, "email").select("project_id", "log_date", "email", "id",
+                                            "work_units", "lines")
+
+
+def person_platforms(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
+                     participants: DataFrame) -> DataFrame:
+    """Per project, account and platform: first and last day with work, and
+    all work. ``rows`` are clamped. Work is summed per address and platform
+    before addresses are matched to accounts."""
+    pre = rows.groupBy("file_name", "project_id", "time_stamp", "cpu", "os", "ver",
+                       C.email_key(F.col("email")).alias("email")).agg(F.sum("work_units").alias("_work"))
+    used = (pre.join(log_files.select("file_name", "log_date"), "file_name")
+            .filter(F.col("time_stamp") == F.col("log_date"))
+            .join(project_dim(projects, "O").select("project_id", "multiplier"), "project_id")
+            .groupBy("project_id", "email", "cpu", "os", "ver")
+            .agg(F.min("log_date").alias("date"), F.max("log_date").alias("last_date"),
+                 F.sum(F.col("_work") * F.col("multiplier")).alias("_work")))
+    ensure_checkpoint_dir(used.sparkSession)
+    used = used.checkpoint(eager=True)  # read by the numbering and by the final join
+    return (used.join(address_ids(used.select("email", "date"), participants), "email")
+            .groupBy("project_id", "id", "cpu", "os", "ver")
+            .agg(F.min("date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 C.work(F.sum("_work")).alias("work_total")))
 
 
 def day_platform_totals(rows: DataFrame, log_files: DataFrame, projects: DataFrame) -> DataFrame:

@@ -70,6 +70,28 @@ def member_totals(visible: DataFrame, through) -> DataFrame:
     return rows
 
 
+def credited_as_of(history: DataFrame, participants: DataFrame, entry: DataFrame,
+                   day) -> DataFrame:
+    """History through ``day`` under the accounts credited on ``day``: work
+    done before a merge belongs to the target. Blocked accounts drop out.
+    ``id`` becomes the credited account."""
+    rows = history.filter(F.col("date") <= C.lit_date(day)).drop("credit_id")
+    credited = (identity.assign_credit(rows, participants, entry, day)
+                .drop("id").withColumnRenamed("credit_id", "id"))
+    return credited.join(identity.propagate_blocks(entry, day), "id", "left_anti")
+
+
+def boards(credited: DataFrame, teams: DataFrame, day) -> dict[str, DataFrame]:
+    """Person, member and team standings from ``credited_as_of`` rows;
+    people are ranked in their project, members in their team."""
+    team_rows = (credited.filter(F.col("team_id") >= 1)
+                 .join(identity.blocked_teams(teams), "team_id", "left_anti"))
+    members = _fold(team_rows, ["project_id", "team_id", "id"], day)
+    return {"people": rank_standings(_fold(credited, ["project_id", "id"], day)),
+            "members": rank_standings(members, ["project_id", "team_id"]),
+            "teams": rank_standings(_fold(team_rows, ["project_id", "team_id"], day))}
+
+
 def _retiring(participants: DataFrame, entry: DataFrame, day) -> DataFrame:
     """Accounts retiring on ``day`` into a real account, with whether they
     are blocked that day (blocked ones vanish instead of merging)."""
@@ -163,12 +185,13 @@ def apply_backfill_members(members: DataFrame, moved: DataFrame) -> DataFrame:
                + F.coalesce(F.col("_moved"), F.lit(0))).alias("work_total"))
 
 
-def rank_standings(standings: DataFrame, key: str) -> DataFrame:
-    """Day and overall competition ranks per project (ties share a rank;
-    idle rows tie for the last day rank)."""
-    r = rank_desc(standings, ["project_id"], "work_today", "day_rank")
-    r = rank_desc(r, ["project_id"], "work_total", "overall_rank")
-    return r
+def rank_standings(standings: DataFrame, within: list[str] | None = None) -> DataFrame:
+    """Day and overall competition ranks per project, or per group of the
+    columns ``within`` (ties share a rank; idle rows tie for the last day
+    rank)."""
+    group = within or ["project_id"]
+    r = rank_desc(standings, group, "work_today", "day_rank")
+    return rank_desc(r, group, "work_total", "overall_rank")
 
 
 def previous_ranks(today: DataFrame, yesterday: DataFrame, key: str, day) -> DataFrame:

@@ -72,6 +72,37 @@ def backfill_team(history: DataFrame, team_joins: DataFrame, participants: DataF
         F.max("date").alias("last_date"))
 
 
+def claim_teamless(history: DataFrame, team_joins: DataFrame, participants: DataFrame,
+                   day) -> DataFrame:
+    """History through ``day`` after its team joins, with ``claimed_on``.
+
+    Whoever joins a team brings along the earlier teamless work of their own
+    account and of those retired into it. The first join after a row claims
+    it; of several on one day, that of the account's retire target, then the
+    least team. Work done for a team never moves. ``history`` has
+    ``project_id, date, id, team_id, work_units``.
+    """
+    d = C.lit_date(day)
+    joins = team_joins.filter(
+        (F.col("join_date") <= d) & (F.col("team_id") >= 1)
+        & (F.col("last_date").isNull() | (F.col("last_date") >= F.col("join_date")))
+    ).select(F.col("participant_id").alias("person"), F.col("join_date").alias("claimed_on"),
+             F.col("team_id").alias("_team"))
+    aliases = participants.filter(F.col("retire_to") >= 1) \
+        .select("id", F.col("retire_to").alias("person"))
+    claims = (joins.withColumnRenamed("person", "id").withColumn("_own", F.lit(1))
+              .unionByName(joins.join(aliases, "person").drop("person").withColumn("_own", F.lit(0))))
+    rows = history.filter(F.col("date") <= d)
+    claimed = (rows.filter(F.col("team_id").isNull()).select("id", "date").distinct()
+               .join(claims, "id").filter(F.col("claimed_on") > F.col("date"))
+               .groupBy("id", "date").agg(F.min(F.struct("claimed_on", "_own", "_team")).alias("_claim")))
+    moves = F.col("team_id").isNull()
+    return rows.join(claimed, ["id", "date"], "left").select(
+        "project_id", "date", "id",
+        F.coalesce("team_id", "_claim._team").alias("team_id"),
+        F.when(moves, F.col("_claim.claimed_on")).alias("claimed_on"), "work_units")
+
+
 def member_counts(member_days: DataFrame, team_joins: DataFrame, day) -> DataFrame:
     """Per project and team on ``day``: members overall, active today and
     currently on this team.

@@ -25,15 +25,17 @@ from workledger.sources.tables import Tables
 
 class Ledger:
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 fallback: str = clean.DEFAULT_FALLBACK, day=None):
+                 fallback: str = clean.DEFAULT_FALLBACK, day=None, since=None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.fallback = fallback
         self.day = None if day is None else C.as_date(day)
+        self.since = None if since is None else C.as_date(since)
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The raw lines this ledger reads: all of them, or one day's files.
+        """The raw lines this ledger reads: all of them, those of the files
+        dated ``since`` to ``day``, or one day's files.
 
         A day's file names are a bounded list (feeds x nodes x 25 hours), so
         they go to the scan as a literal IN filter, where Parquet row-group
@@ -41,6 +43,10 @@ class Ledger:
         """
         if self.day is None:
             return self.t.log_lines
+        if self.since is not None:
+            files = self.t.log_files.filter(
+                F.col("log_date").between(C.lit_date(self.since), C.lit_date(self.day)))
+            return self.t.log_lines.join(files.select("file_name"), "file_name", "left_semi")
         names = [r.file_name for r in self.t.log_files
                  .filter(F.col("log_date") == C.lit_date(self.day))
                  .select("file_name").collect()]

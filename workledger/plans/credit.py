@@ -1,13 +1,7 @@
 """The credited history and the standings entry points built on it.
 
-Two sources of day work exist:
-
-* the **span history** (``Credits``): every day of the span at once, with the
-  ids a day-by-day registration hands out (stable across days), the basis of
-  every multi-day result;
-* the **single-day chain** (``day_chain``): one day ``D`` as the hourly ingest
-  leaves it, with that day's unknown addresses registered against the
-  participant table as given.
+``Credits`` holds every day of the span at once; an address without an account
+has one id on all of them. ``day_chain`` is one day of it, credited on its own.
 """
 
 from __future__ import annotations
@@ -43,10 +37,10 @@ class Credits:
     @cached_property
     def day_work(self) -> DataFrame:
         """Per project, day and participant id: the day's work."""
-        totals = ingest.ingest_totals(self.lg.sanitized, self.t.log_files, self.t.projects,
+        files = self.t.log_files.filter(F.col("log_date") >= C.lit_date(self.start))
+        totals = ingest.ingest_totals(self.lg.sanitized, files, self.t.projects,
                                       self.t.participants)
-        return (totals.filter(F.col("log_date") >= C.lit_date(self.start))
-                .groupBy("project_id", F.col("log_date").alias("date"), "id")
+        return (totals.groupBy("project_id", F.col("log_date").alias("date"), "id")
                 .agg(C.work(F.sum("work_units")).alias("work_units")))
 
     @cached_property
@@ -79,13 +73,9 @@ class Credits:
 
 
 def day_accumulated(lg: Ledger, day) -> DataFrame:
-    """The open-day person table of ``D`` after all its files (new
-    addresses registered against the participant table as given)."""
-    t = lg.t
-    roll = ingest.rollup_emails(lg.sanitized, t.log_files, t.projects, day)
-    resolved = ingest.resolve_ids(roll, t.participants)
-    registered = ingest.register_participants(resolved, t.participants, day)
-    return ingest.accumulate_day(resolved, registered)
+    """The open-day person table of ``D`` after all its files. Its new ids
+    are those of the span if ``lg`` reads the span's files up to ``D``."""
+    return ingest.accumulate_day(Credits(lg).day_work, day)
 
 
 def credit_day(lg: Ledger, acc: DataFrame, day) -> DataFrame:
@@ -104,6 +94,14 @@ def day_chain(lg: Ledger, day) -> DataFrame:
 
 # -------------------------------------------------------------- entry points
 
+def _through(spark: SparkSession, tables_dir: str, day) -> Ledger:
+    return Ledger(spark, tables_dir, day=day, since=defaults.SPAN_START)
+
+
+def accumulate_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+    return day_accumulated(_through(spark, tables_dir, day), day)
+
+
 def _credits(spark: SparkSession, tables_dir: str) -> Credits:
     return Credits(Ledger(spark, tables_dir))
 
@@ -125,24 +123,24 @@ def sync_blocked_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -
 
 
 def assign_credit(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
+    chain = day_chain(_through(spark, tables_dir, day), day)
     return chain.select("project_id", "id", "credit_id", "work_units")
 
 
 def assign_team(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
+    chain = day_chain(_through(spark, tables_dir, day), day)
     return chain.select("project_id", "id", "credit_id", "team_id", "work_units")
 
 
 def visible_work(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir, day=day)
+    lg = _through(spark, tables_dir, day)
     rows = day_chain(lg, day).withColumn("date", C.lit_date(day))
     v = standings.visible_facts(rows, identity.block_entry(lg.t.participants), lg.t.teams)
     return standings.visible_work(v, day)
 
 
 def append_history(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(Ledger(spark, tables_dir, day=day), day)
+    chain = day_chain(_through(spark, tables_dir, day), day)
     return chain.select("project_id", C.lit_date(day).alias("date"), "id", "team_id",
                         "work_units")
 
@@ -194,11 +192,11 @@ def apply_backfill(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Da
 
 
 def _ranked_people(c: Credits, day) -> DataFrame:
-    return standings.rank_standings(c.persons(day), "id")
+    return standings.rank_standings(c.persons(day))
 
 
 def _ranked_teams(c: Credits, day) -> DataFrame:
-    return standings.rank_standings(c.teams(day), "team_id")
+    return standings.rank_standings(c.teams(day))
 
 
 def rank_participants(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:

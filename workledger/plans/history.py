@@ -21,30 +21,69 @@ from pyspark.sql import functions as F
 from workledger.functions import columns as C
 from workledger.functions.sizing import broadcast_if_small
 from workledger.operators import history as H
-from workledger.operators import identity, ingest, standings, teams
+from workledger.operators import identity, ingest, standings, summaries, teams
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
 from workledger.plans.credit import Credits, credit_day, day_accumulated
-from workledger.session import materialize
+from workledger.session import materialize, work_path
 
 
 def _credits(spark: SparkSession, tables_dir: str) -> Credits:
     return Credits(Ledger(spark, tables_dir))
 
 
+def _claimed(c: Credits, day) -> DataFrame:
+    return teams.claim_teamless(c.history, c.t.team_joins, c.t.participants, day)
+
+
+def _boards(c: Credits, history: DataFrame, day) -> dict[str, DataFrame]:
+    rows = standings.credited_as_of(history, c.t.participants, c.entry, day)
+    return standings.boards(rows, c.t.teams, day)
+
+
+def rewrite_team_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END,
+                         out_dir: str | None = None) -> DataFrame:
+    """Person history through ``day`` with teamless work moved to the teams
+    joined later. The history stored in ``out_dir`` (a new folder of the
+    shared checkpoint storage if not given) has its days replaced."""
+    path = out_dir or work_path(spark, "team-history")
+    H.write_days(_claimed(_credits(spark, tables_dir), day), path, ["date"])
+    return (spark.read.parquet(path).filter(F.col("date") <= C.lit_date(day))
+            .select("project_id", "date", "id", "team_id", "claimed_on", "work_units"))
+
+
+def update_members_ranked(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
+    """Members of every team through ``day``, merged aliases included, with
+    their rank inside the team."""
+    c = _credits(spark, tables_dir)
+    return _boards(c, _claimed(c, day), day)["members"].select(
+        "project_id", "team_id", "id", "first_date", "last_date", "work_today", "work_total",
+        "day_rank", "overall_rank")
+
+
 def update_members(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
     """Per project, member and team through ``day``: first and last day,
-    today's work and total, from visible team history (aliases merged into
-    the account they were credited to)."""
+    today's work and total. An alias's team work counts for the account it
+    was merged into."""
+    return update_members_ranked(spark, tables_dir, day).select(
+        "project_id", "id", "team_id", "first_date", "last_date", "work_today", "work_total")
+
+
+def rebuild_standings(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END,
+                      out_dir: str | None = None) -> DataFrame:
+    """Recover all standings from the history under the merges and blocks of
+    ``day``: people, members, teams and platforms replace those in ``out_dir``
+    (a new folder of the shared checkpoint storage if not given). Returns the
+    ranked people. The history stays as it is."""
     c = _credits(spark, tables_dir)
-    v = c.visible.filter("team_visible").withColumnRenamed("id", "_raw") \
-        .withColumnRenamed("credit_id", "id")
-    d = C.lit_date(day)
-    return v.filter(F.col("date") <= d).groupBy("project_id", "id", "team_id").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        C.work(F.coalesce(F.sum(F.when(F.col("date") == d, F.col("work_units"))), F.lit(0)))
-        .alias("work_today"),
-        C.work(F.sum("work_units")).alias("work_total"))
+    out = (out_dir or work_path(spark, "standings")).rstrip("/")
+    boards = _boards(c, c.history, day)
+    boards["platforms"] = summaries.platform_summary(c.platform_days, day)
+    for name, board in boards.items():
+        board.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/people").select(
+        "project_id", "id", "first_date", "last_date", "work_today", "work_total",
+        "day_rank", "overall_rank")
 
 
 # ---------------------------------------------------------------- audit
@@ -300,10 +339,10 @@ def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]
         logs.append(_day_log(persons, team_st, day))
         log.info("closed %s in %.1fs", day, time.time() - began)
         day += dt.timedelta(days=1)
-    ranked_p = _with_previous(standings.rank_standings(persons, "id"),
-                              standings.rank_standings(prev_persons, "id"), "id", end)
-    ranked_t = _with_previous(standings.rank_standings(team_st, "team_id"),
-                              standings.rank_standings(prev_teams, "team_id"), "team_id", end)
+    ranked_p = _with_previous(standings.rank_standings(persons),
+                              standings.rank_standings(prev_persons), "id", end)
+    ranked_t = _with_previous(standings.rank_standings(team_st),
+                              standings.rank_standings(prev_teams), "team_id", end)
     day_logs = logs[0]
     for extra in logs[1:]:
         day_logs = day_logs.unionByName(extra)

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.functions import columns as C
 from workledger.operators import clean, ingest, parse
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
@@ -128,13 +129,6 @@ def register_participants(spark: SparkSession, tables_dir: str, day=defaults.DAY
     return ingest.register_participants(_resolved(lg, day), lg.t.participants, day)
 
 
-def accumulate_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    lg = Ledger(spark, tables_dir, day=day)
-    resolved = _resolved(lg, day)
-    registered = ingest.register_participants(resolved, lg.t.participants, day)
-    return ingest.accumulate_day(resolved, registered)
-
-
 def auto_join_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
     lg = Ledger(spark, tables_dir, day=day)
     resolved = _resolved(lg, day)
@@ -150,6 +144,14 @@ def hourly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_totals(lg.sanitized, lg.t.log_files, lg.t.projects, lg.t.participants)
 
 
+def person_platforms(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
+                     end=defaults.SPAN_END) -> DataFrame:
+    """Which platforms did each account's work from ``start`` to ``end``."""
+    lg = Ledger(spark, tables_dir, day=end, since=start)
+    files = lg.t.log_files.filter(F.col("log_date") >= C.lit_date(start))
+    return ingest.person_platforms(lg.clamped, files, lg.t.projects, lg.t.participants)
+
+
 def run_hourly_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
                       strict: bool = False) -> dict[str, str]:
     """The whole hourly ingest with its side tables, written under ``out_dir``.
