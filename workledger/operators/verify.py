@@ -33,10 +33,14 @@ TRUSTED_CLIENT = 8014
 def returns(accepted: DataFrame, participants: DataFrame, catalog: DataFrame,
             need_account: bool = True) -> DataFrame:
     """Accepted verification rows with the account id (case-insensitive
-    address match, least id) and the catalogued stub (exact marks)."""
+    address match, least id) and the catalogued stub (exact marks).
+
+    Equal returns of one file are counted (``return_count``) before any join,
+    so a busy address brings its counts to the join, not its lines."""
     keys = participant_keys(participants).withColumnRenamed("email_key", "_key")
     stubs = catalog.select("stub_id", "stub_marks", F.col("project_id").alias("stub_project"))
-    r = accepted.withColumn("_key", C.email_key(F.col("email")))
+    r = accepted.groupBy("file_name", C.email_key(F.col("email")).alias("_key"), "stub_marks",
+                         "nodecount", *PLATFORM).agg(F.count(F.lit(1)).alias("return_count"))
     r = r.join(keys, "_key", "inner" if need_account else "left").drop("_key")
     return r.join(stubs, "stub_marks")
 
@@ -48,7 +52,7 @@ def dated(rows: DataFrame, log_files: DataFrame) -> DataFrame:
 
 def count_results(rows: DataFrame) -> DataFrame:
     """Return counts per account, stub, answer and platform."""
-    return rows.groupBy(*RESULT_KEY).agg(F.count(F.lit(1)).alias("return_count"))
+    return rows.groupBy(*RESULT_KEY).agg(F.sum("return_count").alias("return_count"))
 
 
 def day_results(dated_returns: DataFrame, day) -> DataFrame:
@@ -167,7 +171,7 @@ def conflicting_results(results: DataFrame, participants: DataFrame,
 
 def submission_profile(rows: DataFrame) -> DataFrame:
     """Per account: returns sent and distinct stubs covered."""
-    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("returned"),
+    return rows.groupBy("id").agg(F.sum("return_count").alias("returned"),
                                   F.countDistinct("stub_id").alias("uniq_stubs"))
 
 
@@ -197,7 +201,7 @@ def verification_progress(catalog: DataFrame, summary: DataFrame, confirmed: Dat
                                       F.count("_ans").alias("pass1"),
                                       F.count("_done").alias("pass2")))
     today = day_returns.groupBy(F.col("stub_project").alias("project_id")).agg(
-        F.count(F.lit(1)).alias("stubs_returned"))
+        F.sum("return_count").alias("stubs_returned"))
     out = per.join(today, "project_id", "left")
     return out.select(
         C.lit_date(day).alias("rundate"), "project_id",

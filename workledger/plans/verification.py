@@ -11,7 +11,7 @@ from workledger.functions import columns as C
 from workledger.operators import identity, parse, verify
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
-from workledger.session import ensure_checkpoint_dir
+from workledger.session import ensure_checkpoint_dir, read_written
 
 
 class Verification:
@@ -78,7 +78,7 @@ def update_summary(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END)
     v = Verification(spark, tables_dir)
     ensure_checkpoint_dir(spark)
     per_day = (v.dated_rows.groupBy("date", *verify.RESULT_KEY)
-               .agg(F.count(F.lit(1)).alias("return_count"))
+               .agg(F.sum("return_count").alias("return_count"))
                .filter(F.col("date").between(C.lit_date(v.start), C.lit_date(day)))
                .checkpoint(eager=True))
     results = per_day.limit(0).drop("date")
@@ -133,10 +133,7 @@ def record_progress(progress: DataFrame, history_path: str) -> DataFrame:
     existing row for the same day and project unchanged. Returns the rows
     that were added."""
     spark = progress.sparkSession
-    try:
-        old = spark.read.parquet(history_path)
-    except Exception:
-        old = None
+    old = read_written(spark, history_path)
     new = progress if old is None else progress.join(
         old.select("rundate", "project_id"), ["rundate", "project_id"], "left_anti")
     new = new.checkpoint(eager=True)
