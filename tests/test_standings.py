@@ -151,3 +151,36 @@ def test_standings_fold_step(spark):
     out = {r.id: r for r in history.advance(st, work, ["project_id", "id"], nxt).collect()}
     assert (out[1].work_today, out[1].work_total, out[1].last_date) == (0, 5, D)
     assert (out[2].first_date, out[2].work_total) == (nxt, 4)
+
+
+def test_member_counts_need_a_live_membership(spark):
+    before = D - dt.timedelta(days=3)
+    days = spark.createDataFrame([(8, 1, 4, D), (8, 1, 4, before), (8, 2, 4, before), (8, 3, 4, before),
+                                  (8, 5, 4, D + dt.timedelta(days=1))],
+                                 "project_id int, credit_id bigint, team_id bigint, date date")
+    joins = spark.createDataFrame([(1, 4, before, None), (2, 6, before, D), (2, 4, before, before), (3, 4, before, before),
+                                   (5, 4, before, None)],
+                                  "participant_id bigint, team_id bigint, join_date date, last_date date")
+    got = teams.member_counts(days, joins, D).collect()
+    assert [tuple(r) for r in got] == [(8, 4, 2, 1, 1)]  # 3 left every team; 2 is in another one now
+
+
+def test_blocked_members_take_their_work_off_the_team(spark):
+    standing = spark.createDataFrame([(8, 4, D, D, Decimal(50)), (8, 5, D, D, Decimal(9)), (8, 6, D, D, Decimal(7))],
+                                     "project_id int, team_id bigint, first_date date, last_date date, "
+                                     "work_total decimal(22,0)")
+    members = spark.createDataFrame([(8, 1, 4, Decimal(20)), (8, 2, 4, Decimal(30)), (8, 1, 5, Decimal(9))],
+                                    "project_id int, id bigint, team_id bigint, work_total decimal(22,0)")
+    out = standings.remove_blocked(standing, members, spark.createDataFrame([(1,)], "id bigint"),
+                                   spark.createDataFrame([(6,)], "team_id bigint"))
+    assert {r.team_id: int(r.work_total) for r in out.collect()} == {4: 30, 5: 0}
+
+
+def test_newcomers_take_todays_ranks_as_previous(spark):
+    ranked = "project_id int, id bigint, first_date date, day_rank int, overall_rank int"
+    old = D - dt.timedelta(days=2)
+    today = spark.createDataFrame([(8, 1, old, 2, 1), (8, 2, D, 1, 3), (8, 3, old, 3, 2)], ranked)
+    yesterday = spark.createDataFrame([(8, 1, old, 1, 2), (8, 2, D, 9, 9)], ranked)
+    got = {r.id: (r.day_rank_previous, r.overall_rank_previous)
+           for r in standings.previous_ranks(today, yesterday, "id", D).collect()}
+    assert got == {1: (1, 2), 2: (1, 3), 3: (3, 2)}

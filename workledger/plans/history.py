@@ -385,10 +385,9 @@ def team_close(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
     """Team standings after closing every day, with member counts."""
     c = _credits(spark, tables_dir)
     out = close_days(c, C.as_date(start), C.as_date(end))
-    members = out["members"]
-    counts = members.groupBy("project_id", "team_id").agg(
-        F.count(F.lit(1)).alias("members_overall"),
-        F.count_if(F.col("work_today") > 0).alias("members_today"))
+    members = out["members"].select("project_id", F.col("id").alias("credit_id"), "team_id",
+                                    F.col("last_date").alias("date"))
+    counts = teams.member_counts(members, c.t.team_joins, end)
     return out["teams"].join(counts, ["project_id", "team_id"], "left")
 
 
