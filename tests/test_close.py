@@ -4,10 +4,13 @@ final boards are ranked and keyed as published."""
 
 import datetime as dt
 import os
+from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from workledger.operators import identity, standings
 from workledger.plans import credit, history
 from workledger.plans.context import Ledger
 
@@ -47,3 +50,23 @@ def test_final_boards_are_keyed_and_ranked(closed):
     assert sorted(top.collect()) == sorted(best.collect())
     teams = out["teams"]
     assert teams.count() == teams.select("project_id", "team_id").distinct().count()
+
+
+def test_work_moves_once_when_alias_and_target_join_on_different_days(spark):
+    first, second, third = (START + dt.timedelta(days=i) for i in range(3))
+    people = spark.createDataFrame(
+        [(1, "a@x", 0, 0, None, first), (2, "b@x", 0, 1, second, first)],
+        "id bigint, email string, listmode int, retire_to bigint, retire_date date, created date")
+    named = spark.createDataFrame([(5, "e", 0), (6, "f", 0)], "team_id bigint, name string, listmode int")
+    joins = spark.createDataFrame([(2, 5, second, None), (1, 6, third, None)],
+                                  "participant_id bigint, team_id bigint, join_date date, last_date date")
+    work = spark.createDataFrame(
+        [(8, first, 2, 2, None, Decimal(10)), (8, first, 1, 1, None, Decimal(3)), (8, third, 1, 1, 6, Decimal(4))],
+        "project_id int, date date, id bigint, credit_id bigint, team_id bigint, work_units decimal(22,0)")
+    entry = identity.block_entry(people)
+    c = SimpleNamespace(t=SimpleNamespace(participants=people, team_joins=joins, teams=named), history=work,
+                        entry=entry, visible=standings.visible_facts(work, entry, named), start=first)
+    out = history.close_days(c, first, third)
+    assert {r.team_id: int(r.work_total) for r in out["teams"].collect()} == {5: 10, 6: 7}
+    assert {(r.id, r.team_id): int(r.work_total) for r in out["members"].collect()} == {(1, 5): 10, (1, 6): 7}
+    assert {r.id: int(r.work_total) for r in out["persons"].collect()} == {1: 17}

@@ -260,7 +260,11 @@ def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]
     """
     t = c.t
     visible = materialize(c.visible, "visible")
-    hist = materialize(c.history, "history")
+    # Each teamless row moves once, with the first join that claims it.
+    claimed = materialize(
+        teams.claim_teamless(c.history, t.team_joins, t.participants, end)
+        .filter(F.col("claimed_on").isNotNull())
+        .join(identity.blocked_teams(t.teams), "team_id", "left_anti"), "claimed")
     person_work = materialize(
         visible.groupBy("project_id", "date", F.col("credit_id").alias("id"))
         .agg(F.sum("work_units").alias("work_units")), "person-work")
@@ -318,9 +322,11 @@ def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]
             members = standings.drop_blocked_people(members, blocked)
             changed = True
         if day in join_days:
-            blocked_now = blocked_all.filter(F.col("entered") <= d).select("id")
-            moved = teams.backfill_team(hist, t.team_joins, t.participants, day) \
-                .join(blocked_now, "id", "left_anti")
+            rows = standings.credited_as_of(claimed.filter(F.col("claimed_on") == d),
+                                            t.participants, blocked_all, day)
+            moved = rows.groupBy("project_id", "id", "team_id").agg(
+                C.work(F.sum("work_units")).alias("work_units"),
+                F.min("date").alias("first_date"), F.max("date").alias("last_date"))
             team_st = standings.apply_backfill(team_st, moved).drop("moved_members")
             members = standings.apply_backfill_members(members, moved)
             changed = True
