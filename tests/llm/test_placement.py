@@ -102,6 +102,16 @@ def test_best_filling_is_the_fullest():
         assert sum(packing.best_filling(left, 30, packing.sums_within(some, 30))) == fullest
 
 
+@pytest.mark.parametrize("histogram, sequences", [
+    ({1: 1700}, 1), ({1: 4096 * 3 + 1700, 4096: 2}, 6), ({2: 1500, 3: 1}, 1), ({2: 5000, 4095: 1}, 4)])
+def test_thousands_of_short_pieces_share_a_sequence(histogram, sequences):
+    packed = packing.fillings(histogram)
+    assert sum((Counter({x: n * times for x, n in Counter(filling).items()}) for times, filling in packed),
+               Counter()) == histogram
+    assert all(sum(filling) <= 4096 for _, filling in packed)
+    assert sum(times for times, _ in packed) == sequences
+
+
 def test_packed_pieces_are_the_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pick = random.Random(8)

@@ -48,44 +48,47 @@ def best_filling(left: np.ndarray, room: int, sums: int) -> list[int]:
     ``sums`` bounds the waste from below: no filling reaches a total that it
     lacks. Longer pieces are tried first and later ones are never longer, so
     a filling that only splits a piece of another one is not visited before
-    it and, wasting no less, never replaces it.
+    it and, wasting no less, never replaces it. A step takes a length as often
+    as it will be used, so the search is never deeper than there are lengths.
     """
     lengths = np.flatnonzero(left[:room + 1])[::-1].tolist()
-    best: list[int] = []
-    used: Counter = Counter()
+    best: list[tuple[int, int]] = []
     free = room
     for length in lengths:  # best fit
+        if not free:
+            break
         times = min(free // length, int(left[length]))
-        best += [length] * times
+        best.append((length, times))
         free -= length * times
-    goal = (sums & (1 << room + 1) - 1).bit_length() - 1
     found, nodes = room - free, 0
+    goal = (sums & (1 << room + 1) - 1).bit_length() - 1
+    if found < goal:
+        goal = min(goal, int(np.arange(room + 1) @ left[:room + 1]))  # all that is left
 
-    def complete(total: int, start: int, chosen: list[int]) -> bool:
-        nonlocal best, found, nodes
-        if total > found:
-            best, found = chosen.copy(), total
+    def steps(total: int, start: int) -> Iterator[tuple[int, int, int]]:
+        """Next ``(place in lengths, times, total)`` that may lead past ``found``."""
         for i in range(start, len(lengths)):
             length = lengths[i]
-            if found >= goal or nodes >= NODES:
-                return True
-            if total + length > goal or used[length] >= left[length]:
-                continue
-            reach = sums & (1 << goal - total - length + 1) - 1
-            if total + length + reach.bit_length() - 1 <= found:
-                continue
-            nodes += 1
-            used[length] += 1
-            chosen.append(length)
-            if complete(total + length, i, chosen):
-                return True
-            chosen.pop()
-            used[length] -= 1
-        return False
-
-    if found < goal:
-        complete(0, 0, [])
-    return best
+            for times in range(min((goal - total) // length, int(left[length])), 0, -1):
+                reached = total + length * times
+                if reached + (sums & (1 << goal - reached + 1) - 1).bit_length() - 1 > found:
+                    yield i, times, reached
+
+    chosen: list[tuple[int, int]] = []
+    open_steps = [steps(0, 0)]
+    while open_steps and found < goal and nodes < NODES:
+        step = next(open_steps[-1], None)
+        if step is None:
+            open_steps.pop()
+            del chosen[-1:]
+            continue
+        i, times, total = step
+        nodes += 1
+        chosen.append((lengths[i], times))
+        open_steps.append(steps(total, i + 1))
+        if total > found:
+            best, found = chosen.copy(), total
+    return [length for length, times in best for _ in range(times)]
 
 
 def fillings(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
