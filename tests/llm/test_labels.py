@@ -74,6 +74,46 @@ def test_overlapping_rules_leave_the_widest(text, labels):
     assert licenses.summary(text.encode())[5] == labels
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under GPLv3", "gpl-3.0"), ("gpl2", "gpl-2.0"), ("AGPLv3", "agpl-3.0"), ("LGPLv2.1", "lgpl-2.1"),
+    ("LGPL3", "lgpl-3.0"), ("0BSD", "0bsd"), ("FreeBSD License", "bsd-2-clause")])
+def test_names_written_as_one_word(text, labels):
+    assert licenses.summary(text.encode())[5] == labels
+
+
+def spellings(expression):
+    """What an expression of groups, ``?`` and alternatives matches; a class
+    of characters, and its repetition, stands for one digit."""
+    def choices(at):
+        found, so_far = [], [""]
+        while at < len(expression) and expression[at] != ")":
+            if expression[at] == "|":
+                found, so_far, at = found + so_far, [""], at + 1
+                continue
+            if expression.startswith("(?:", at):
+                part, at = choices(at + 3)
+                at += 1
+            elif expression[at] == "[":
+                part, at = list(expression[at + 1:expression.index("]", at)]), expression.index("]", at) + 1
+            elif expression[at] == "\\":
+                part, at = ["1"], at + 2
+                at += expression[at:at + 1] in ("+", "*")
+            else:
+                part, at = [expression[at]], at + 1
+            if expression[at:at + 1] == "?":
+                part, at = part + [""], at + 1
+            so_far = [a + b for a in so_far for b in part]
+        return found + so_far, at
+    return choices(0)[0]
+
+
+@pytest.mark.parametrize("rule", [*licenses.NAMES.values(), *licenses.CODES.values()], ids=lambda rule: rule[1][:30])
+def test_every_spelling_has_a_keyword(rule):
+    keywords, expression = rule
+    for text in spellings(expression):
+        assert re.fullmatch(expression, text) and set(keywords.split()) & set(text.split()), text
+
+
 # Made-up chat turns.
 TALK = [("system", "You answer briefly."), ("user", "How far is it?"), ("assistant", "About ten miles on the old road."),
         ("user", "And by train?"), ("assistant", "Half an hour, with one change at the junction.")]

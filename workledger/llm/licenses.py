@@ -1,11 +1,11 @@
 """License mentions in texts, found by ordered signature rules.
 
 Texts are reduced to lower-case words first, so a rule need not care about
-case, punctuation or line breaks. Every rule names a keyword; only texts with
-that word are matched against its expression. Of overlapping finds, one that
-lies within a find of a rule of higher (or equal, but earlier) order is
-dropped, so "gnu lesser general public license version 3" is not also
-reported by its shorter forms.
+case, punctuation or line breaks. Every rule names keywords, one of which is a
+word of whatever it matches; only texts with such a word are matched against its
+expression. Of overlapping finds, one that lies within a find of a rule of
+higher (or equal, but earlier) order is dropped, so "gnu lesser general public
+license version 3" is not also reported by its shorter forms.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ BASE = {
 V = r"(?:version |v ?)?"
 
 NAMES = {
-    # label: (keyword, expression for its name in running text)
+    # label: (keywords, expression for its name in running text)
     "agpl-3.0": ("affero", rf"(?:gnu )?affero general public license(?: {V}3(?: 0)?)?"),
     "lgpl-2.0": ("gnu", rf"gnu library general public license(?: {V}2(?: 0)?)?"),
     "lgpl-2.1": ("lesser", rf"(?:gnu )?lesser general public license {V}2 1"),
@@ -46,10 +46,10 @@ NAMES = {
     "apache-2.0": ("apache", rf"apache (?:software )?license {V}2(?: 0)?"),
     "mit-0": ("attribution", r"mit no attribution(?: license)?"),
     "x11": ("x11", r"x11 (?:license|licence)"),
-    "bsd-2-clause": ("bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) (?:license|licence)"),
+    "bsd-2-clause": ("bsd freebsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) (?:license|licence)"),
     "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) (?:license|licence)"),
     "bsd-4-clause": ("bsd", r"(?:original bsd|old bsd|bsd 4 clause|4 clause bsd) (?:license|licence)"),
-    "0bsd": ("bsd", r"(?:zero clause bsd|bsd zero clause|0bsd)(?: license| licence)?"),
+    "0bsd": ("bsd 0bsd", r"(?:zero clause bsd|bsd zero clause|0bsd)(?: license| licence)?"),
     "bsd": ("bsd", r"(?:berkeley |style )?bsd (?:style )?(?:license|licence)"),
     "isc": ("isc", r"isc (?:license|licence)"),
     "zlib": ("zlib", r"zlib(?: libpng)? (?:license|licence)"),
@@ -96,10 +96,11 @@ NAMES = {
 }
 
 CODES = {
-    # label: (keyword, short identifier as it reads once punctuation is gone)
-    "agpl-3.0": ("agpl", r"agpl(?:v| )?3(?: 0)?"), "gpl-2.0": ("gpl", r"gpl ?v?2(?: 0)?"),
-    "gpl-3.0": ("gpl", r"gpl ?v?3(?: 0)?"), "lgpl-2.1": ("lgpl", r"lgpl ?v?2 1"),
-    "lgpl-3.0": ("lgpl", r"lgpl ?v?3(?: 0)?"), "apache-2.0": ("apache", r"apache 2 0"),
+    # label: (keywords, short identifier as it reads once punctuation is gone)
+    "agpl-3.0": ("agpl agplv3 agpl3", r"agpl(?:v| )?3(?: 0)?"),
+    "gpl-2.0": ("gpl gplv2 gpl2", r"gpl ?v?2(?: 0)?"), "gpl-3.0": ("gpl gplv3 gpl3", r"gpl ?v?3(?: 0)?"),
+    "lgpl-2.1": ("lgpl lgplv2 lgpl2", r"lgpl ?v?2 1"), "lgpl-3.0": ("lgpl lgplv3 lgpl3", r"lgpl ?v?3(?: 0)?"),
+    "apache-2.0": ("apache", r"apache 2 0"),
     "bsd-2-clause": ("bsd", r"bsd 2 clause"), "bsd-3-clause": ("bsd", r"bsd 3 clause"),
     "mpl-2.0": ("mpl", r"mpl 2 0"), "epl-2.0": ("epl", r"epl 2 0"), "mit": ("mit", r"mit"),
     "isc": ("isc", r"isc"), "zlib": ("zlib", r"zlib"), "unlicense": ("unlicense", r"unlicense"),
@@ -122,7 +123,7 @@ class Rule:
     order: int
     """Lower goes first."""
     confidence: float
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern[bytes]
 
 
@@ -132,20 +133,20 @@ def rules() -> tuple[Rule, ...]:
     that grant it, its bare name, and codes that need no context."""
     found = []
 
-    def add(order: int, confidence: float, label: str, keyword: str, pattern: str) -> None:
-        found.append(Rule(label, order, confidence, keyword.encode(),
+    def add(order: int, confidence: float, label: str, keywords: str, pattern: str) -> None:
+        found.append(Rule(label, order, confidence, frozenset(keywords.encode().split()),
                           re.compile(rf"(?<= )(?:{pattern})(?= )".encode())))
 
-    for label, (keyword, code) in CODES.items():
-        add(0, 1.0, label, keyword, rf"spdx license identifier (?:{code})(?: only| or later)?")
-        add(1, 0.9, label, keyword, rf"{GRANT}(?:{code})(?: license| licence)?")
-        add(1, 0.9, label, keyword, rf"license (?:{code})")
+    for label, (keywords, code) in CODES.items():
+        add(0, 1.0, label, keywords, rf"spdx license identifier (?:{code})(?: only| or later)?")
+        add(1, 0.9, label, keywords, rf"{GRANT}(?:{code})(?: license| licence)?")
+        add(1, 0.9, label, keywords, rf"license (?:{code})")
         if label in BARE:
-            add(3, 0.6, label, keyword, code)
-    for label, (keyword, name) in NAMES.items():
-        add(1, 0.95, label, keyword, rf"{GRANT}(?:{name})")
-        add(1, 0.95, label, keyword, rf"(?:subject to|see|read) the(?: terms of the)? (?:{name})")
-        add(2, 0.8, label, keyword, name)
+            add(3, 0.6, label, keywords, code)
+    for label, (keywords, name) in NAMES.items():
+        add(1, 0.95, label, keywords, rf"{GRANT}(?:{name})")
+        add(1, 0.95, label, keywords, rf"(?:subject to|see|read) the(?: terms of the)? (?:{name})")
+        add(2, 0.8, label, keywords, name)
     return tuple(sorted(found, key=lambda r: r.order))
 
 
@@ -179,7 +180,7 @@ def scan(words: set[bytes], line: bytes) -> list[Find]:
         level.clear()
 
     for rule in rules():
-        if rule.keyword in words:
+        if not rule.keywords.isdisjoint(words):
             if rule.order != order:
                 settle()
                 order = rule.order
@@ -199,7 +200,7 @@ def phrase_starts(line: bytes) -> Iterator[tuple[int, str]]:
 
 @cache
 def keywords() -> frozenset[bytes]:
-    return frozenset(r.keyword for r in rules()) | {p.split()[0] for p in BASE}
+    return frozenset().union(*[r.keywords for r in rules()], [p.split()[0] for p in BASE])
 
 
 def summary(text: bytes | None) -> tuple[int, int, int | None, int | None, str, str, float]:
