@@ -17,7 +17,9 @@ from workledger.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told. A prediction of ``und`` (no text,
+    or no letter in it) rejects a document; any language keeps it. Where no
+    document states its language there is no model, and all with a letter stay."""
     return language.drop_undetermined(docs, language.fit(docs))
 
 

@@ -43,6 +43,12 @@ def test_language_without_labelled_rows(spark):
     assert language.with_language(docs.filter("false"), language.fit(docs)).count() == 0
 
 
+def test_documents_stay_where_no_language_is_stated(spark):
+    rows = [(1, "some text", None), (2, "日本", None), (3, "12 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language.drop_undetermined(docs, language.fit(docs)).orderBy("doc_id").collect()] == [1, 2]
+
+
 def test_base_phrases_match_a_plain_search(spark):
     pick = random.Random(4)
     parts = ["GNU General Public License", "gnu", "general-public", "license", "Apache\nLicense", "apache", "CC-BY",

@@ -103,5 +103,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts in which no language can be told."""
+    """``docs`` without the texts that no language can be told of: missing
+    ones and those without a letter.
+
+    Which language is predicted rejects no document. A model that has learned
+    no language answers ``und`` to every text, so then only letters count.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return with_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
