@@ -144,3 +144,11 @@ def test_odd_turns_stay(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     assert chat.format_chats(turns).count() == len(rows)
     assert chat.format_chats(turns.filter("false")).count() == 0
+
+
+def test_marked_roles_stay_however_rare_their_order(spark):
+    rows = [(c, t, role, text) for c in range(2000) for t, (role, text) in enumerate(TALK[1:3])]
+    odd = [(9000, 0, "assistant", "Hello."), (9000, 1, "user", "Hi."), (9000, 2, "user", "Still there?"), (9000, 3, "system", "x")]
+    turns = spark.createDataFrame(rows + odd, "conv_id long, turn int, role string, text string")
+    got = chat.format_chats(turns).filter("conv_id = 9000").orderBy("turn").collect()
+    assert [r["role"] for r in got] == [role for _, _, role, _ in odd]

@@ -3,18 +3,25 @@
 A transcript's turns are the observations of a hidden Markov model whose
 states are the roles. Each turn shows a speaker marker (a speaker column, or
 a leading "Name:" in its text, either of which may be missing) and features of
-its lines. The tables are counted on Spark from turns whose speaker is known;
-the Viterbi path then gives every turn a role, also where the marker is
-missing, and the turn is rendered with it.
+its lines. The tables are counted on Spark from turns whose speaker is known.
+A marked turn keeps the role it names; the Viterbi path through the turns
+between gives each unmarked one its role, and all are rendered alike.
+
+Turns are put in order by range, not by conversation, and the path is joined
+from stretches of bounded length, so one conversation may have any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workledger.session import materialize
+
 ROLES = ("system", "user", "assistant")
 SPEAKERS = {
     "system": ("system", "instructions", "context"),
@@ -24,10 +31,11 @@ SPEAKERS = {
 """Names under which transcripts announce each role."""
 UNMARKED = len(ROLES)
 SHAPES = 24
-MARKER_TRUST = 0.98
-"""Probability that a marker names the true role."""
-STRETCH = 512
-"""Turns decoded together; a longer conversation is decoded in stretches."""
+OPENING, EDGE = -1, -2
+"""In place of the marker before: none, as the turn opens its conversation;
+not known yet, as the turn is the first of its partition."""
+STRETCH = 2048
+"""Consecutive turns decoded together."""
 
 
 def _role_code(name: Column) -> Column:
@@ -53,16 +61,50 @@ def observed(turns: DataFrame) -> DataFrame:
         "body": F.when(_role_code(spoken).isNotNull(), F.regexp_replace(text, lead, "")).otherwise(text)})
 
 
-def learn(seen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def in_order(turns: DataFrame) -> DataFrame:
+    """``row, place, before, marker, shape`` of every turn: ``place`` ascends
+    through all conversations, ``before`` is the marker of the turn before."""
+    keys = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("tie"), F.col("row")]
+    kind = dict(turns.dtypes)["conv_id"]
+
+    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        talk, marker = None, EDGE
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            talks, markers = batch.column("conv_id").to_pylist(), batch.column("marker").to_pylist()
+            before = [m if a == b else OPENING for a, b, m in zip([talk, *talks], talks, [marker, *markers])]
+            if marker == EDGE:
+                before[0] = EDGE
+            talk, marker = talks[-1], markers[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before, pa.int32())],
+                                             [*batch.schema.names, "before"])
+
+    placed = materialize(
+        turns.select("conv_id", "turn", "tie", "row", "marker", "shape")
+        .repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .select("conv_id", "row", "marker", "shape", F.monotonically_increasing_id().alias("place"))
+        .mapInArrow(look_back, f"conv_id {kind}, row long, marker int, shape int, place long, before int"), "order")
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    by_part = Window.orderBy("part")  # one row for each partition
+    edges = (placed.groupBy("part")
+             .agg(F.min_by("conv_id", "place").alias("first"), F.max_by("conv_id", "place").alias("last"),
+                  F.max_by("marker", "place").alias("marker"))
+             .select("part", F.when(F.lag("last").over(by_part).eqNullSafe(F.col("first")),
+                                    F.lag("marker").over(by_part)).alias("edge")))
+    before = F.when(F.col("before") == EDGE, F.coalesce("edge", F.lit(OPENING))).otherwise(F.col("before"))
+    return placed.join(F.broadcast(edges), "part").select("row", "place", before.alias("before"), "marker", "shape")
+
+
+def learn(ordered: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log probabilities of first roles, of role to role, and of each role's
-    shapes, counted from the marked turns of ``observed`` conversations."""
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    steps = seen.withColumn("before", F.lag("marker", 1, -1).over(order)).filter(F.col("marker") < UNMARKED)
-    counts = steps.groupBy("before", "marker", "shape").agg(F.count(F.lit(1)).alias("n")).collect()
+    shapes, counted from the marked turns."""
+    counts = (ordered.filter(F.col("marker") < UNMARKED)
+              .groupBy("before", "marker", "shape").agg(F.count(F.lit(1)).alias("n")).collect())
     first, move, shape = np.ones(len(ROLES)), np.ones([len(ROLES)] * 2), np.ones([len(ROLES), SHAPES])
     for row in counts:
         shape[row["marker"], row["shape"]] += row["n"]
-        if row["before"] < 0:
+        if row["before"] == OPENING:
             first[row["marker"]] += row["n"]
         elif row["before"] < UNMARKED:
             move[row["before"], row["marker"]] += row["n"]
@@ -70,23 +112,77 @@ def learn(seen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.log(shape / shape.sum(axis=1, keepdims=True)))
 
 
-def viterbi(markers: list[int], shapes: list[int], model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[int]:
-    """The likeliest roles of consecutive turns; ties go to the first role."""
+with np.errstate(divide="ignore"):
+    ONLY = np.log(np.eye(len(ROLES)))
+"""Row ``r`` rules out every role but ``r``."""
+
+
+def follow(score: np.ndarray, turns: list[dict], model: tuple[np.ndarray, np.ndarray, np.ndarray]
+           ) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Best scores of paths through ``turns`` by last role, and each turn's
+    best role before, for every row of ``score`` (by the role before them).
+
+    Only a turn after an unmarked one depends on the path so far; after a
+    marker, or at an opening, the path before it ends at its best.
+    """
     first, move, shape = model
-    n = len(ROLES)
-    marks = np.log(np.where(np.eye(n, dtype=bool), MARKER_TRUST, (1 - MARKER_TRUST) / (n - 1)))
-    marks = np.vstack([marks, np.zeros(n)])
-    back, score = [], first
-    for i, (marker, form) in enumerate(zip(markers, shapes)):
-        if i:
-            paths = score[:, None] + move
-            back.append(paths.argmax(axis=0))
-            score = paths.max(axis=0)
-        score = score + marks[marker] + shape[:, form]
-    path = [int(score.argmax())]
+    enter = [*(np.tile(row, (len(ROLES), 1)) for row in move), move, np.tile(first, (len(ROLES), 1))]
+    back = []
+    for turn in turns:
+        paths = score[:, :, None] + enter[turn["before"]]
+        back.append(paths.argmax(axis=1))
+        marker = turn["marker"]
+        score = paths.max(axis=1) + (shape[:, turn["shape"]] if marker == UNMARKED else ONLY[marker])
+    return score, back
+
+
+def borders(reach: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Roles before and at the end of each stretch on the best path through
+    all; ``reach`` has the stretches' scores by these two."""
+    score, back = np.zeros(len(ROLES)), []
+    for stretch in reach:
+        paths = score[:, None] + stretch
+        back.append(paths.argmax(axis=0))
+        score = paths.max(axis=0) - paths.max()
+    end, found = int(score.argmax()), []
     for step in reversed(back):
-        path.append(int(step[path[-1]]))
-    return path[::-1]
+        found.append((int(step[end]), end))
+        end = found[-1][0]
+    return found[::-1]
+
+
+def recovered(ordered: DataFrame) -> DataFrame:
+    """``row, code``: the likeliest role's number for every unmarked turn;
+    ties go to the first role."""
+    spark = ordered.sparkSession
+    turn = F.struct("place", "row", "before", "marker", "shape")
+    stretches = materialize(
+        ordered.filter((F.col("marker") == UNMARKED) | (F.col("before") == UNMARKED))
+        .groupBy(F.floor(F.col("place") / STRETCH).alias("stretch"))
+        .agg(F.array_sort(F.collect_list(turn)).alias("turns")), "stretches")
+    model = spark.sparkContext.broadcast(learn(ordered))
+
+    @F.arrow_udf("array<double>")
+    def reach(turns: pa.Array) -> pa.Array:
+        return pa.array([follow(ONLY, t.as_py(), model.value)[0].ravel() for t in turns], pa.list_(pa.float64()))
+
+    scored = sorted(stretches.select("stretch", reach("turns").alias("reach")).collect())
+    ends = borders([np.reshape(r["reach"], ONLY.shape) for r in scored])
+    known = spark.sparkContext.broadcast({r["stretch"]: e for r, e in zip(scored, ends)})
+
+    @F.arrow_udf("array<int>")
+    def decode(stretch: pa.Array, turns: pa.Array) -> pa.Array:
+        paths = []
+        for number, t in zip(stretch.to_pylist(), turns):
+            before, end = known.value[number]
+            path = [end]
+            for step in follow(ONLY[[before]], t.as_py(), model.value)[1][:0:-1]:
+                path.append(int(step[0, path[-1]]))
+            paths.append(path[::-1])
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    return (stretches.select(F.explode(F.arrays_zip("turns", decode("stretch", "turns").alias("codes"))).alias("t"))
+            .filter(F.col("t.turns.marker") == UNMARKED).select("t.turns.row", F.col("t.codes").alias("code")))
 
 
 def render(role: Column, body: Column) -> Column:
@@ -98,24 +194,18 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id, turn, role, text``. Returns ``conv_id, turn,
     role`` (one of ``ROLES``) and ``rendered``. Turns follow their number;
-    those without one come last, ties by text. A null text is rendered empty,
-    rows without ``conv_id`` form one conversation, and repeated rows stay.
-    Conversations of more than ``STRETCH`` turn numbers are decoded in
-    stretches, so that no task holds more than one of them.
+    those without one come last, ties by a hash of the text. A null text is
+    rendered empty, rows without ``conv_id`` form one conversation, and
+    repeated rows stay. Only texts of unmarked turns are stored on the way.
     """
     seen = observed(turns)
-    shared = turns.sparkSession.sparkContext.broadcast(learn(seen))
-
-    @F.arrow_udf("array<int>")
-    def decode(markers: pa.Array, shapes: pa.Array) -> pa.Array:
-        return pa.array([viterbi(m, s, shared.value) for m, s in zip(markers.to_pylist(), shapes.to_pylist())],
-                        pa.list_(pa.int32()))
-
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "body", "marker", "shape")
-    talks = (seen.withColumn("stretch", F.floor(F.coalesce("turn", F.lit(-1)) / STRETCH))
-             .groupBy("conv_id", "stretch").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-             .withColumn("roles", decode("turns.marker", "turns.shape")))
+    unmarked = F.col("marker") == UNMARKED
+    kept = materialize(seen.select(
+        "conv_id", "turn", "marker", "shape", F.when(unmarked, F.col("body")).alias("body"),
+        F.xxhash64("body").alias("tie"), F.monotonically_increasing_id().alias("row")), "turns")
+    found = kept.filter(unmarked).join(recovered(in_order(kept)), "row")
     names = F.array(*map(F.lit, ROLES))
-    return (talks.select("conv_id", F.explode(F.arrays_zip("turns", "roles")).alias("t"))
-            .select("conv_id", "t.turns.turn", F.element_at(names, F.col("t.roles") + 1).alias("role"), "t.turns.body")
+    return (seen.filter(~unmarked).withColumn("code", F.col("marker")).select("conv_id", "turn", "code", "body")
+            .unionByName(found.select("conv_id", "turn", "code", "body"))
+            .select("conv_id", "turn", F.element_at(names, F.col("code") + 1).alias("role"), "body")
             .select("conv_id", "turn", "role", render(F.col("role"), F.col("body")).alias("rendered")))
