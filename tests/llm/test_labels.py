@@ -152,3 +152,17 @@ def test_marked_roles_stay_however_rare_their_order(spark):
     turns = spark.createDataFrame(rows + odd, "conv_id long, turn int, role string, text string")
     got = chat.format_chats(turns).filter("conv_id = 9000").orderBy("turn").collect()
     assert [r["role"] for r in got] == [role for _, _, role, _ in odd]
+
+
+@pytest.mark.parametrize("stretch", [2, 2048])
+def test_roles_do_not_depend_on_stretches_or_partitions(spark, monkeypatch, stretch):
+    monkeypatch.setattr(chat, "STRETCH", stretch)
+    # Made-up turns: users and assistants alternate, and long rows of turns have no marker.
+    rows = [(c, t, ("user", "assistant")[t % 2], "x") for c in range(50) for t in range(6)]
+    rows += [(None, t, ("user", "assistant")[t % 2] if t in (0, 301) else None, "x") for t in range(600)]
+    rows += [(70, None, None, "same")] * 300
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)
+    got = chat.format_chats(turns).collect()
+    assert len(got) == len(rows)
+    assert all(r["role"] == ("user", "assistant")[r["turn"] % 2] for r in got if r["conv_id"] is None)
+    assert sum(r["role"] == "user" for r in got if r["conv_id"] == 70) == 150
