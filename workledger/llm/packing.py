@@ -1,12 +1,14 @@
 """Packing documents into as few fixed-length sequences as possible.
 
 Only lengths matter for packing, and there are at most ``capacity`` of them,
-so the whole corpus is packed exactly as one problem on its length histogram.
+so the whole corpus is packed as one problem on its length histogram.
 The solution is a short list of fillings, each used many times. Pieces then
 find their place by their number among pieces of equal length.
 
 A filling completes the largest remaining piece: a branch and bound search
 over the lengths that still have pieces, with best fit as first incumbent.
+The filling found is taken for good, so the number of sequences is small but
+not proven to be the least.
 """
 
 from __future__ import annotations
