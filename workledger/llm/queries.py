@@ -12,11 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.llm import (chat, exact, language, licenses, mixing, packing, passages, sharding, simhash,
-                            topk)
+                            topk, urls)
 from workledger.llm.rows import read_table
 
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 
+URL_RULES = [
+    # host, path, verdict
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def held_out() -> Column:
     """A fixed fifth of the documents, chosen by id, that no model learns from."""
@@ -74,3 +83,7 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
