@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from workledger.llm import spelling
@@ -31,7 +32,9 @@ def plain(counts, shortest=6, fewest=5, ratio=5):
     return sorted((w, str(form[w]), root(w), n, len(near[w]), kept.get(form[w], 0)) for w, n in kept.items())
 
 
-def test_variants_match_all_pairs(spark):
+@pytest.mark.parametrize("sent", [0, 10 ** 6])
+def test_variants_match_all_pairs(spark, monkeypatch, sent):
+    monkeypatch.setattr(spelling, "SENT_WORDS", sent)
     pick = random.Random(4)
     counts = Counter()
     for _ in range(60):

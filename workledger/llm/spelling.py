@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workledger.functions.sizing import broadcast_if_small
 from workledger.llm.rows import raw_bytes
 from workledger.session import materialize
 
@@ -26,6 +27,7 @@ LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xC0, 0x100)))
 SYMBOLS = "01234567"
 REDUCED = "".join(SYMBOLS[crc32(c.encode()) % len(SYMBOLS)] for c in LETTERS)
 """The symbol of each letter."""
+SENT_WORDS = 500_000
 
 
 def words(docs: DataFrame, shortest: int = 6) -> DataFrame:
@@ -62,12 +64,22 @@ def neighbourhood(reduced: Column) -> Column:
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """``word, near, near_n``: all pairs, in both directions, of words that
-    differ by one letter inserted, deleted or replaced."""
+    differ by one letter inserted, deleted or replaced.
+
+    Each pair of reduced words is found from the later one. A vocabulary of
+    up to ``SENT_WORDS`` is sent to all tasks; a larger one is joined by
+    shuffling the lists, which are never sent whole.
+    """
     reduced = vocabulary.withColumn("reduced", F.translate("word", LETTERS, REDUCED))
-    listed = reduced.select("word", F.explode(neighbourhood(F.col("reduced"))).alias("reduced"))
-    others = reduced.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (listed.join(others, "reduced").filter(F.levenshtein("word", "near", 1) == 1)
-            .select("word", "near", "near_n"))
+    earlier = F.filter(neighbourhood(F.col("reduced")), lambda r: r <= F.col("reduced"))
+    listed = reduced.select(F.struct("word", "n").alias("a"), F.col("reduced").alias("own"),
+                            F.explode(earlier).alias("reduced")).hint("merge")
+    others = broadcast_if_small(reduced.select("reduced", F.struct("word", "n").alias("b")), vocabulary, SENT_WORDS)
+    pairs = listed.join(others, "reduced").filter(F.levenshtein("a.word", "b.word", 1) == 1)
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = F.when(F.col("own") == F.col("reduced"), F.array(there)).otherwise(F.array(there, back))
+    return pairs.select(F.explode(both).alias("p")).select(
+        "p.a.word", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
 
 
 def roots(links: DataFrame) -> DataFrame:
