@@ -16,10 +16,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workledger.functions.sizing import broadcast_if_small
 from workledger.llm.rows import raw_bytes
 from workledger.session import materialize
 
@@ -27,7 +26,6 @@ LETTERS = string.ascii_lowercase + "".join(map(chr, range(0xC0, 0x100)))
 SYMBOLS = "01234567"
 REDUCED = "".join(SYMBOLS[crc32(c.encode()) % len(SYMBOLS)] for c in LETTERS)
 """The symbol of each letter."""
-SENT_WORDS = 500_000
 
 
 def words(docs: DataFrame, shortest: int = 6) -> DataFrame:
@@ -49,37 +47,36 @@ def words(docs: DataFrame, shortest: int = 6) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, word string, n long")
 
 
-def neighbourhood(reduced: Column) -> Column:
+def neighbourhood(reduced: str) -> set[str]:
     """All strings at most one edit from a reduced word, itself included."""
-    symbols = F.array(*map(F.lit, SYMBOLS))
-
-    def edits(at: Column) -> Column:
-        left, right, after = F.substr(reduced, F.lit(1), at), F.substr(reduced, at + 1), F.substr(reduced, at + 2)
-        return F.concat(F.array(F.concat(left, after)),
-                        F.transform(symbols, lambda s: F.concat(left, s, after)),
-                        F.transform(symbols, lambda s: F.concat(left, s, right)))
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(reduced)), edits)))
+    cuts = [(reduced[:i], reduced[i:]) for i in range(len(reduced) + 1)]
+    return ({a + b[1:] for a, b in cuts} | {a + s + b[1:] for a, b in cuts for s in SYMBOLS}
+            | {a + s + b for a, b in cuts for s in SYMBOLS})
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """``word, near, near_n``: all pairs, in both directions, of words that
-    differ by one letter inserted, deleted or replaced.
-
-    Each pair of reduced words is found from the later one. A vocabulary of
-    up to ``SENT_WORDS`` is sent to all tasks; a larger one is joined by
-    shuffling the lists, which are never sent whole.
-    """
-    reduced = vocabulary.withColumn("reduced", F.translate("word", LETTERS, REDUCED))
-    earlier = F.filter(neighbourhood(F.col("reduced")), lambda r: r <= F.col("reduced"))
-    listed = reduced.select(F.struct("word", "n").alias("a"), F.col("reduced").alias("own"),
-                            F.explode(earlier).alias("reduced")).hint("merge")
-    others = broadcast_if_small(reduced.select("reduced", F.struct("word", "n").alias("b")), vocabulary, SENT_WORDS)
-    pairs = listed.join(others, "reduced").filter(F.levenshtein("a.word", "b.word", 1) == 1)
-    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    both = F.when(F.col("own") == F.col("reduced"), F.array(there)).otherwise(F.array(there, back))
-    return pairs.select(F.explode(both).alias("p")).select(
-        "p.a.word", F.col("p.b.word").alias("near"), F.col("p.b.n").alias("near_n"))
+    differ by one letter inserted, deleted or replaced. Each pair of reduced
+    words is found from the later one."""
+
+    @F.arrow_udf("array<string>")
+    def earlier(reduced: pa.Array) -> pa.Array:
+        return pa.array([[x for x in neighbourhood(r) if x <= r] for r in reduced.to_pylist()], pa.list_(pa.string()))
+
+    words = vocabulary.select("word", "n", F.translate("word", LETTERS, REDUCED).alias("reduced"))
+    reduced = words.select("reduced").distinct()
+    tasks = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The planner takes the lists for as short as the vocabulary, hence the hints.
+    listed = (reduced.repartition(tasks)
+              .select(F.col("reduced").alias("a"), F.explode(earlier("reduced")).alias("b")).hint("merge"))
+    pairs = listed.join(reduced, F.col("b") == F.col("reduced"), "left_semi").hint("merge")
+    left, right = (words.select(F.col("reduced").alias(side), F.struct("word", "n").alias(f"{side}_word")) for side in "ab")
+    real = (pairs.join(left, "a").hint("merge").join(right, "b")
+            .filter(F.levenshtein("a_word.word", "b_word.word", 1) == 1))
+    there, back = (F.struct(F.col(f"{x}_word").alias("x"), F.col(f"{y}_word").alias("y")) for x, y in ("ab", "ba"))
+    both = F.when(F.col("a") == F.col("b"), F.array(there)).otherwise(F.array(there, back))
+    return real.select(F.explode(both).alias("pair")).select(
+        "pair.x.word", F.col("pair.y.word").alias("near"), F.col("pair.y.n").alias("near_n"))
 
 
 def roots(links: DataFrame) -> DataFrame:
