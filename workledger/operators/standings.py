@@ -39,7 +39,8 @@ def visible_work(visible: DataFrame, day) -> DataFrame:
                  C.work(F.sum("work_units")).alias("work_units")))
 
 
-def _fold(rows: DataFrame, keys: list[str], day) -> DataFrame:
+def fold(rows: DataFrame, keys: list[str], day) -> DataFrame:
+    """Standings through ``day`` of whoever ``keys`` name, from dated work."""
     d = C.lit_date(day)
     return rows.filter(F.col("date") <= d).groupBy(*keys).agg(
         F.min("date").alias("first_date"),
@@ -53,12 +54,12 @@ def update_participants(visible: DataFrame, day) -> DataFrame:
     """Person standings through ``day``: first and last active day, today's
     work (0 when idle) and the total, per project and credited account."""
     rows = visible.withColumnRenamed("id", "_raw").withColumnRenamed("credit_id", "id")
-    return _fold(rows, ["project_id", "id"], day)
+    return fold(rows, ["project_id", "id"], day)
 
 
 def update_teams(visible: DataFrame, day) -> DataFrame:
     """Team standings through ``day`` from visible team work."""
-    return _fold(visible.filter("team_visible"), ["project_id", "team_id"], day)
+    return fold(visible.filter("team_visible"), ["project_id", "team_id"], day)
 
 
 def member_totals(visible: DataFrame, through) -> DataFrame:
@@ -86,10 +87,10 @@ def boards(credited: DataFrame, teams: DataFrame, day) -> dict[str, DataFrame]:
     people are ranked in their project, members in their team."""
     team_rows = (credited.filter(F.col("team_id") >= 1)
                  .join(identity.blocked_teams(teams), "team_id", "left_anti"))
-    members = _fold(team_rows, ["project_id", "team_id", "id"], day)
-    return {"people": rank_standings(_fold(credited, ["project_id", "id"], day)),
+    members = fold(team_rows, ["project_id", "team_id", "id"], day)
+    return {"people": rank_standings(fold(credited, ["project_id", "id"], day)),
             "members": rank_standings(members, ["project_id", "team_id"]),
-            "teams": rank_standings(_fold(team_rows, ["project_id", "team_id"], day))}
+            "teams": rank_standings(fold(team_rows, ["project_id", "team_id"], day))}
 
 
 def _retiring(participants: DataFrame, entry: DataFrame, day) -> DataFrame:
