@@ -64,12 +64,16 @@ def test_boards_credit_work_done_before_a_merge(spark):
     assert {r.team_id: int(r.work_total) for r in made["teams"].collect()} == {4: 35, 6: 1}
 
 
-def test_new_ids_follow_first_day_and_skip_reserved_ones(spark):
-    who = people(spark, (999_998, 0, 0, None), (1_000_003, 0, 0, None))
-    seen = spark.createDataFrame([("b@x", day(0)), ("c@x", day(-1)), ("a@x", day(1)), ("b@x", day(2)),
-                                  ("p999998@x", day(0))], "email string, date date")
+@pytest.mark.parametrize("taken, given", [
+    ([1_000_003], [999_999, 1_000_000, 1_000_001, 1_000_002, 1_000_004]),
+    ([1_000_000, 1_000_001, 1_000_003, 1_000_003 + 2 ** 33], [999_999, 1_000_002, 1_000_004, 1_000_005, 1_000_006]),
+    ([2_000_000], [999_999, 1_000_000, 1_000_001, 1_000_002, 1_000_003])])
+def test_new_ids_follow_first_day_and_skip_taken_ones(spark, taken, given):
+    who = people(spark, (999_998, 0, 0, None), *((i, 0, 0, None) for i in taken))
+    seen = spark.createDataFrame([("b@x", day(0)), ("c@x", day(-1)), ("a@x", day(1)), ("b@x", day(2)), ("d@x", day(3)),
+                                  ("e@x", day(3)), ("p999998@x", day(0))], "email string, date date")
     got = {r.email: r.id for r in ingest.address_ids(seen, who).collect()}
-    assert got == {"p999998@x": 999_998, "c@x": 999_999, "b@x": 1_000_004, "a@x": 1_000_005}
+    assert got == {"p999998@x": 999_998, **dict(zip(["c@x", "b@x", "a@x", "d@x", "e@x"], given))}
 
 
 @pytest.fixture(scope="module")

@@ -22,8 +22,15 @@ DAMAGE = (1, 2, 3, 4, 5, 6, 8, 12, 13)
 """Checks that fail only if a table is damaged. Unusual merges, such as one
 into an account that is blocked later, can fail the others."""
 
-TODAY = ("open_people", "history", "open_platforms", "platforms", "summary", "by_credit", "by_raw", "team_work")
-CHANGES = ("history", "platforms", "summary", "blocked_change", "team_change")
+TODAY = ("open_people", "history", "open_platforms", "platforms", "summary", "by_credit", "by_raw", "team_work",
+         "participants")
+SO_FAR = ("history", "platforms", "summary", "blocked", "team_history")
+BOARDS = ("people", "members", "teams")
+MEASURES = (*TODAY, *(f"{m}_so_far" for m in SO_FAR), *(f"{b}_{w}" for b in BOARDS for w in ("today", "total")))
+"""What is measured for each project and day: work that the day has in the
+open-day tables, histories and summary, or that blocks hide by credited and by
+raw account; team work and active participants; sums over all history; and the
+standings' sums."""
 
 
 def hidden_from(participants: DataFrame, entry: DataFrame) -> DataFrame:
@@ -39,8 +46,8 @@ def hidden_from(participants: DataFrame, entry: DataFrame) -> DataFrame:
 def day_sums(open_people: DataFrame, open_platforms: DataFrame, history: DataFrame, platforms: DataFrame,
              summary: DataFrame, participants: DataFrame, team_joins: DataFrame, named: DataFrame,
              projects: DataFrame, entry: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per open project and day: the day's work in each table, and, as
-    ``*_to``, what all history adds up to by then."""
+    """Per open project and day, the measures in ``TODAY`` and what those in
+    ``SO_FAR`` add up to by then."""
     def part(rows: DataFrame, measure: str, amount: str = "work_units", date: str = "date") -> DataFrame:
         return rows.select("project_id", F.col(date).alias("date"), F.lit(measure).alias("measure"),
                            F.col(amount).alias("amount"))
@@ -56,12 +63,13 @@ def day_sums(open_people: DataFrame, open_platforms: DataFrame, history: DataFra
     parts = [part(open_people, "open_people"), part(open_platforms, "open_platforms"), part(history, "history"),
              part(platforms, "platforms"), part(summary, "summary"), part(blocked, "by_credit", "by_credit"),
              part(blocked, "by_raw", "by_raw"), part(visible, "team_work"),
-             part(past, "blocked_change", date="stops"), part(for_team, "team_change", date="counts"),
-             part(for_team.withColumn("work_units", -F.col("work_units")), "team_change", date="stops")]
+             part(summary, "participants", "participants"),
+             part(past, "blocked", date="stops"), part(for_team, "team_history", date="counts"),
+             part(for_team.withColumn("work_units", -F.col("work_units")), "team_history", date="stops")]
     amounts = parts[0]
     for more in parts[1:]:
         amounts = amounts.unionByName(more)
-    measures = dict.fromkeys(TODAY + CHANGES)
+    measures = dict.fromkeys(TODAY + SO_FAR)
     wide = amounts.groupBy("project_id", "date").agg(
         *[F.sum(F.when(F.col("measure") == m, F.col("amount"))).alias(m) for m in measures])
     slots = (projects.filter(F.col("status") == "O")
@@ -69,25 +77,30 @@ def day_sums(open_people: DataFrame, open_platforms: DataFrame, history: DataFra
     by_day = Window.partitionBy("project_id").orderBy("date")  # one row for each day
     filled = slots.join(wide, ["project_id", "date"], "left").fillna(0, list(measures))
     return filled.select("project_id", "date", *[C.work(F.col(m)).alias(m) for m in TODAY],
-                         *[C.work(F.sum(m).over(by_day)).alias(f"{m}_to") for m in CHANGES])
+                         *[C.work(F.sum(m).over(by_day)).alias(f"{m}_so_far") for m in SO_FAR])
 
 
-def checks(sums: DataFrame, boards: dict[str, DataFrame]) -> DataFrame:
-    """``project_id, date, check, lhs, rhs, ok`` from one day's ``day_sums``
-    and standings of ``people``, ``members`` and ``teams``."""
-    for name, board in boards.items():
-        sums = sums.join(board.groupBy("project_id").agg(
+def measures(sums: DataFrame, boards: dict[str, DataFrame]) -> DataFrame:
+    """``project_id, date`` and all ``MEASURES``, from one day's ``day_sums``
+    and standings."""
+    for name in BOARDS:
+        sums = sums.join(boards[name].groupBy("project_id").agg(
             F.sum("work_today").alias(f"{name}_today"), F.sum("work_total").alias(f"{name}_total")), "project_id", "left")
-    c = {name: F.coalesce(F.col(name), F.lit(0)) for name in sums.columns if name not in ("project_id", "date")}
+    return sums.select("project_id", "date", *[C.work(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURES])
+
+
+def checks(measured: DataFrame) -> DataFrame:
+    """``project_id, date, check, lhs, rhs, ok``: the thirteen checks."""
+    m = {name: F.col(name) for name in MEASURES}
     sides = [
-        (c["open_people"], c["history"]), (c["open_people"], c["open_platforms"]),
-        (c["open_people"], c["platforms"]), (c["open_people"], c["summary"]),
-        (c["history_to"], c["platforms_to"]), (c["history_to"], c["summary_to"]),
-        (c["by_credit"], c["by_raw"]),
-        (c["open_people"], c["by_credit"] + c["people_today"]),
-        (c["history_to"], c["blocked_change_to"] + c["people_total"]),
-        (c["team_change_to"], c["members_total"]), (c["team_change_to"], c["teams_total"]),
-        (c["team_work"], c["members_today"]), (c["team_work"], c["teams_today"])]
+        (m["open_people"], m["history"]), (m["open_people"], m["open_platforms"]),
+        (m["open_people"], m["platforms"]), (m["open_people"], m["summary"]),
+        (m["history_so_far"], m["platforms_so_far"]), (m["history_so_far"], m["summary_so_far"]),
+        (m["by_credit"], m["by_raw"]),
+        (m["open_people"], m["by_credit"] + m["people_today"]),
+        (m["history_so_far"], m["blocked_so_far"] + m["people_total"]),
+        (m["team_history_so_far"], m["members_total"]), (m["team_history_so_far"], m["teams_total"]),
+        (m["team_work"], m["members_today"]), (m["team_work"], m["teams_today"])]
     rows = F.array(*[F.struct(F.lit(n).alias("check"), C.work(lhs).alias("lhs"), C.work(rhs).alias("rhs"))
                      for n, (lhs, rhs) in enumerate(sides, 1)])
-    return sums.select("project_id", "date", F.inline(rows)).withColumn("ok", F.col("lhs") == F.col("rhs"))
+    return measured.select("project_id", "date", F.inline(rows)).withColumn("ok", F.col("lhs") == F.col("rhs"))

@@ -1,22 +1,12 @@
-"""History, snapshots and recovery: the storage side of the daily close.
-
-Standings are never updated in place. Each close produces a new snapshot
-from yesterday's snapshot and today's work; snapshots and history are
-written partitioned by day, and a rerun of a day overwrites exactly that
-day's partitions (dynamic partition overwrite), so replays never add twice.
-"""
+"""Standings from day to day, tables written by day, and import text."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
-from workledger.schemas import IMPORT, WORK
-
-PERSON_COLS = ["project_id", "id", "first_date", "last_date", "work_today", "work_total"]
+from workledger.schemas import IMPORT
 
 
 def advance(standings: DataFrame, work: DataFrame, keys: list[str], day) -> DataFrame:
@@ -36,53 +26,6 @@ def advance(standings: DataFrame, work: DataFrame, keys: list[str], day) -> Data
         .alias("work_total"))
 
 
-def snapshots(visible: DataFrame, day, keep: int, start) -> DataFrame:
-    """Person standings as of each of the ``keep + 1`` days ending ``day``
-    (none before ``start``), stamped ``as_of``, from one pass over the
-    visible history: each row is copied to the at most ``keep + 1`` snapshot
-    days on or after its own day."""
-    d = C.lit_date(day)
-    first = F.greatest(F.date_sub(d, keep), C.lit_date(start), F.col("date"))
-    rows = (visible.filter(F.col("date") <= d)
-            .withColumn("as_of", F.explode(F.sequence(first, d)))
-            .withColumn("id", F.col("credit_id")))
-    return rows.groupBy("as_of", "project_id", "id").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        C.work(F.coalesce(F.sum(F.when(F.col("date") == F.col("as_of"), F.col("work_units"))),
-                          F.lit(0))).alias("work_today"),
-        C.work(F.sum("work_units")).alias("work_total"))
-
-
-def snapshot_days(day, keep: int, start) -> list[dt.date]:
-    d = C.as_date(day)
-    first = max(d - dt.timedelta(days=keep), C.as_date(start))
-    return [first + dt.timedelta(days=i) for i in range((d - first).days + 1)]
-
-
-def roll_back(snaps: DataFrame, last_closed, keep_day, keep: int, start) -> DataFrame:
-    """Standings restored from the snapshot of ``keep_day``. Refuses (raises
-    before anything is written) when no snapshot of that day is kept."""
-    kept = snapshot_days(last_closed, keep, start)
-    if C.as_date(keep_day) not in kept:
-        raise ValueError(f"no snapshot kept for {keep_day}; kept days are {kept[0]}..{kept[-1]}")
-    return snaps.filter(F.col("as_of") == C.lit_date(keep_day)).select(*PERSON_COLS)
-
-
-def clear_day(projects: DataFrame, day) -> DataFrame:
-    """Run state of every open project after closing ``day``: the day is
-    recorded and the day counters are zero."""
-    return projects.filter(F.col("status") == "O").select(
-        "project_id", C.lit_date(day).alias("last_date"),
-        F.lit(0).cast("bigint").alias("logs_for_day"),
-        F.lit(0).cast(WORK).alias("work_for_day"))
-
-
-def empty_open_day(open_day: DataFrame, project_ids: DataFrame) -> DataFrame:
-    """Open-day rows left after the projects in ``project_ids`` are closed."""
-    return open_day.join(project_ids.select("project_id"), "project_id", "left_anti")
-
-
 def write_days(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing exactly the
     partitions it contains (a rerun of a day overwrites, never adds)."""

@@ -246,21 +246,26 @@ def resolve_ids(rollup: DataFrame, participants: DataFrame) -> DataFrame:
     return rollup.join(participant_keys(participants), "email_key", "left")
 
 
-def next_id_base(participants: DataFrame) -> Column:
-    """Largest participant id below the reserved range, or 0 (a scalar
-    subquery, evaluated once per query)."""
-    top = participants.filter(F.col("id") < NEW_ID_CEILING).select(F.max("id")).scalar()
-    return F.coalesce(top, F.lit(0).cast("bigint"))
-
-
 def number_new(addresses: DataFrame, order_by: list[str], participants: DataFrame) -> DataFrame:
-    """Give each row a new ``id``: consecutive after the largest id below the
-    reserved range, and past that range's ids once the room below it is used."""
-    numbered = dense_number(addresses, order_by, "id", start=next_id_base(participants) + 1)
-    top = participants.select(F.max("id")).scalar()
-    past = F.col("id") - NEW_ID_CEILING
-    beyond = F.greatest(top + 1, F.lit(NEW_ID_CEILING).cast("bigint")) + past
-    return numbered.withColumn("id", F.when(past < 0, F.col("id")).otherwise(beyond))
+    """Give each row a new ``id``, in order: the next ids that no participant
+    has, after the largest one below the reserved range.
+
+    The ``i``-th id taken above that one has a known number of free ids below
+    it, so numbering new rows and taken ids together in this order skips
+    exactly the taken ones. That is done only where one is in the way.
+    """
+    below = F.col("id") < NEW_ID_CEILING
+    base, above = participants.agg(F.max(F.when(below, F.col("id"))), F.min(F.when(~below, F.col("id")))).first()
+    base = base or 0
+    numbered = dense_number(addresses, order_by, "_k")
+    if above is None or numbered.count() < above - base:
+        return numbered.withColumn("id", F.col("_k") + base).drop("_k")
+    taken = dense_number(participants.filter(~below).select("id").distinct(), ["id"], "_i")
+    both = numbered.withColumn("_place", 2 * F.col("_k")).unionByName(
+        taken.select(F.col("id").alias("_taken"), (2 * (F.col("id") - base - F.col("_i")) + 1).alias("_place")),
+        allowMissingColumns=True)
+    return (dense_number(both, ["_place", "_taken"], "id", start=base + 1).filter("_taken IS NULL")
+            .drop("_k", "_place", "_taken"))
 
 
 def address_ids(seen: DataFrame, participants: DataFrame) -> DataFrame:

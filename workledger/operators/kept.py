@@ -14,12 +14,15 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workledger.session import read_written
 
-LIST = "table string, date date, path string, withheld array<int>"
+LIST = pa.schema([("table", pa.string()), ("date", pa.date32()), ("path", pa.string()),
+                  ("withheld", pa.list_(pa.int32()))])
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,8 @@ class KeptTables:
         replaced = {(p.table, p.date) for p in new}
         parts = tuple(p for p in self.parts if not drop(p) and (p.table, p.date) not in replaced) + new
         rows = [(p.table, p.date, p.path, list(p.withheld)) for p in parts] or [(None, None, None, [])]
-        (self.spark.createDataFrame(rows, LIST).coalesce(1).write.mode("overwrite")
+        listed = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), LIST.types)], schema=LIST)
+        (self.spark.createDataFrame(listed).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.root}/lists/version={self.version + 1}"))
         self.version, self.parts = self.version + 1, parts
 
@@ -95,5 +99,5 @@ class KeptTables:
         return (self.spark.read.schema(self.schemas[table]).option("basePath", f"{self.root}/{table}")
                 .parquet(*paths))
 
-    def _columns(self, table: str) -> list[str]:
-        return [c.split()[0] for c in self.schemas[table].split(", ") if not c.startswith("date ")]
+    def _columns(self, table: str) -> list[Column]:
+        return [F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(self.schemas[table]) if c.name != "date"]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
@@ -154,6 +154,65 @@ def confirmed_stubs(summary: DataFrame, catalog: DataFrame, quorum: int = 2,
     return catalog.join(ok, "stub_id", "left_semi").select("stub_id", "stub_marks", "project_id")
 
 
+def witness_changes(dated_returns: DataFrame, participants: DataFrame) -> DataFrame:
+    """``stub_id, nodecount, date, change``: by how much the number of
+    distinct people behind an answer changes on a day.
+
+    An account counts as itself until it is merged, then as its target. So a
+    person is there from their own first return until their account is merged
+    into another, and for good once an account merged into theirs has returned
+    the answer: at most three changes for each person.
+    """
+    answer = ["stub_id", "nodecount"]
+    merged_on = F.when(F.col("retire_to") >= 1, F.coalesce("retire_date", F.lit(identity.ALWAYS)))
+    first = (dated_returns.groupBy(*answer, "id").agg(F.min("date").alias("first"))
+             .join(participants.select("id", "retire_to", merged_on.alias("merged")), "id", "left"))
+    alone = F.col("merged").isNull() | (F.col("first") < F.col("merged"))
+    none = F.lit(None).cast("date")
+    own = first.filter(alone).select(*answer, F.col("id").alias("person"), F.col("first").alias("came"),
+                                     F.col("merged").alias("left"), none.alias("joined"))
+    aliases = first.filter("merged IS NOT NULL").select(
+        *answer, F.col("retire_to").alias("person"), none.alias("came"), none.alias("left"),
+        F.greatest("first", "merged").alias("joined"))
+    person = own.unionByName(aliases).groupBy(*answer, "person").agg(
+        *[F.min(c).alias(c) for c in ("came", "left", "joined")])
+    away = F.col("left").isNotNull() & (F.col("joined").isNull() | (F.col("joined") > F.col("left")))
+    changes = F.array(
+        F.struct(F.least("came", "joined").alias("date"), F.lit(1).alias("change")),
+        F.struct(F.when(away, F.col("left")).alias("date"), F.lit(-1).alias("change")),
+        F.struct(F.when(away, F.col("joined")).alias("date"), F.lit(1).alias("change")))
+    return (person.select(*answer, F.inline(changes)).filter("date IS NOT NULL")
+            .groupBy(*answer, "date").agg(F.sum("change").alias("change")))
+
+
+def confirmation_history(dated_returns: DataFrame, participants: DataFrame, catalog: DataFrame, day,
+                         quorum: int = 2, min_client: int = TRUSTED_CLIENT) -> DataFrame:
+    """When each answer was confirmed, under the identities of each day, and
+    whether it still is on ``day``. Answers never confirmed are left out.
+
+    The number of people only changes on the dates of ``witness_changes``, so
+    it is known on all days without counting any day anew.
+    """
+    d, answer = C.lit_date(day), ["stub_id", "nodecount"]
+    rows = dated_returns.filter(F.col("date") <= d)
+    clients = rows.groupBy(*answer).agg(
+        F.max("version").alias("max_client"),
+        F.min(F.when(F.col("version") >= min_client, F.col("date"))).alias("trusted"))
+    changes = witness_changes(rows, participants).filter(F.col("date") <= d)
+    in_order = Window.partitionBy(*answer).orderBy("date")  # one row for each day with a change
+    counts = changes.select(*answer, "date", F.sum("change").over(in_order).alias("people"),
+                            F.lead("date").over(in_order).alias("next"))
+    until = F.coalesce(F.date_sub("next", 1), d)
+    since = F.greatest("date", "trusted")
+    held = (F.col("people") >= quorum) & (since <= until)
+    found = counts.join(clients, answer).filter("trusted IS NOT NULL").groupBy(*answer).agg(
+        F.min(F.when(held, since)).alias("first_confirmed"), F.max(F.when(held, until)).alias("last_confirmed"),
+        F.max_by("people", "date").alias("participants"), F.first("max_client").alias("max_client"))
+    return (found.filter("first_confirmed IS NOT NULL").join(catalog.select("stub_id", "project_id"), "stub_id")
+            .select(*answer, "project_id", "first_confirmed", "last_confirmed",
+                    (F.col("last_confirmed") == d).alias("confirmed"), "participants", "max_client"))
+
+
 def conflicting_results(results: DataFrame, participants: DataFrame,
                         catalog: DataFrame) -> DataFrame:
     """Every return of a stub that received more than one distinct answer,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ KEPT = {
     "people": f"project_id int, id bigint, {STANDING}",
     "members": f"project_id int, team_id bigint, id bigint, {STANDING}",
     "teams": f"project_id int, team_id bigint, {STANDING}",
-    "audit": "project_id int, check int, lhs decimal(22,0), rhs decimal(22,0), ok boolean, date date",
+    "measures": f"project_id int, {', '.join(f'{m} decimal(22,0)' for m in audit.MEASURES)}, date date",
 }
 OPEN_DAY = {"open_people": "person_history", "open_platforms": "platform_history", "open_logs": "load_ledger"}
 """Open-day tables and the history that each becomes."""
@@ -148,17 +149,20 @@ class DailyClose:
             self.changes = {tuple(r) for r in changes.filter(between).distinct().collect()}  # at most three a day
 
     def _close(self, day: dt.date) -> None:
-        boards = {name: self.kept.write_day(name, day, rows) for name, rows in self._boards(day).items()}
-        found = audit.checks(self.sums.filter(F.col("date") == C.lit_date(day)),
-                             {name: self.kept.open([part], name) for name, part in boards.items()})
-        audited = self.kept.write_day("audit", day, found)
-        failed = self.kept.open([audited], "audit").filter(~F.col("ok"))
+        made = self._boards(day)
+        with ThreadPoolExecutor(len(made)) as pool:  # three small jobs that don't fill a cluster
+            parts = pool.map(lambda name: self.kept.write_day(name, day, made[name]), made)
+            boards = dict(zip(made, parts))
+        measured = self.kept.write_day("measures", day, audit.measures(
+            self.sums.filter(F.col("date") == C.lit_date(day)),
+            {name: self.kept.open([part], name) for name, part in boards.items()}))
+        failed = audit.checks(self.kept.open([measured], "measures")).filter(~F.col("ok"))
         if not self.revise:
             failed = failed.filter(F.col("check").isin(*audit.DAMAGE))
-        withheld = tuple(sorted(r[0] for r in failed.select("project_id").distinct().collect()))
+        withheld = tuple(sorted({r["project_id"] for r in failed.collect()}))
         if withheld:
             log.warning("no snapshot of %s for projects %s", day, withheld)
-        self._show([day], [audited, *(Part(p.table, day, p.path, withheld) for p in boards.values())])
+        self._show([day], [measured, *(Part(p.table, day, p.path, withheld) for p in boards.values())])
 
     def _show(self, days: list[dt.date], parts: list[Part]) -> None:
         """Show closed days, clear them as open days and drop old snapshots."""
@@ -211,6 +215,31 @@ class DailyClose:
             members = standings.apply_backfill_members(members, moved)
         return {"people": people, "members": members, "teams": board}
 
+    # --------------------------------------------------------------- results
+
+    def board(self, name: str, day: dt.date) -> DataFrame:
+        """The standings at the end of ``day``, of withheld projects too."""
+        return self.kept.open([p for p in self.kept.parts if (p.table, p.date) == (name, day)], name).drop("date")
+
+    def ranked(self, name: str, day: dt.date) -> DataFrame:
+        """The standings of ``day`` with ranks, and those of the day before."""
+        today, eve = (standings.rank_standings(self.board(name, d)) for d in (day, day - ONE_DAY))
+        key = BOARDS[name][-1]
+        ranks = standings.previous_ranks(today, eve, key, day).drop("day_rank", "overall_rank")
+        return today.join(ranks, ["project_id", key])
+
+    def run_state(self) -> DataFrame:
+        """Per open project: the last closed day, and the logs and work that
+        the open-day tables hold."""
+        logs = self.kept.read("open_logs").groupBy("project_id").agg(F.count(F.lit(1)).alias("logs_for_day"))
+        work = self.kept.read("open_people").groupBy("project_id").agg(F.sum("work_units").alias("work_for_day"))
+        last = max(self.kept.days("daily_summary"), default=None)
+        return (self.t.projects.filter(F.col("status") == "O")
+                .join(logs, "project_id", "left").join(work, "project_id", "left")
+                .select("project_id", F.lit(last).cast("date").alias("last_date"),
+                        F.coalesce("logs_for_day", F.lit(0)).cast("long").alias("logs_for_day"),
+                        C.work(F.coalesce("work_for_day", F.lit(0))).alias("work_for_day")))
+
     # --------------------------------------------------------------- undoing
 
     def roll_back(self, keep_day: dt.date) -> None:
@@ -238,7 +267,91 @@ def closed(spark: SparkSession, tables_dir: str, last, root: str | None = None,
 
 def close_day_audit(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
     """Both sides of all thirteen checks for each open project and day."""
-    return closed(spark, tables_dir, day).kept.read("audit").select("project_id", "date", "check", "lhs", "rhs", "ok")
+    return audit.checks(closed(spark, tables_dir, day).kept.read("measures"))
+
+
+def audit_measures(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+    """What the audit of ``day`` measured for each open project."""
+    day = C.as_date(day)
+    return closed(spark, tables_dir, day).kept.read("measures", day, day)
+
+
+def daily_close(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
+    """The summary of each closed day and project with the checks it failed."""
+    kept = closed(spark, tables_dir, day).kept
+    failed = (audit.checks(kept.read("measures")).groupBy("project_id", "date")
+              .agg(F.array_sort(F.collect_list(F.when(~F.col("ok"), F.col("check")))).alias("failed_checks")))
+    return kept.read("daily_summary").join(failed, ["project_id", "date"])
+
+
+def close_all_days(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
+    """Ranked person standings after closing every day to ``day``."""
+    return closed(spark, tables_dir, day).ranked("people", C.as_date(day))
+
+
+def team_close(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
+    """Ranked team standings after closing every day to ``day``, with member counts."""
+    books = closed(spark, tables_dir, day)
+    members = books.board("members", C.as_date(day)).select(
+        "project_id", F.col("id").alias("credit_id"), "team_id", F.col("last_date").alias("date"))
+    counts = teams.member_counts(members, books.t.team_joins, day)
+    return books.ranked("teams", C.as_date(day)).join(counts, ["project_id", "team_id"], "left")
+
+
+def append_history(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+    """Store the person and platform history of ``day``, in place of what was
+    stored for it before, and return the stored person history."""
+    day = C.as_date(day)
+    ledger = Ledger(spark, tables_dir, day=day, since=defaults.SPAN_START)
+    books = DailyClose(spark, ledger.t, work_path(spark, "books"))
+    books.load(ledger, day)
+    books.kept.switch(part[day] for part in books.append_history([day]).values())
+    return books.kept.read("person_history", day, day).select("project_id", "date", "id", "team_id", "work_units")
+
+
+def clear_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+    """The run state that the close of ``day`` leaves: its open-day tables are
+    empty, and its date is kept."""
+    day = C.as_date(day)
+    ledger = Ledger(spark, tables_dir, day=day)
+    books = DailyClose(spark, ledger.t, work_path(spark, "books"), revise=False, start=day)
+    books.load(ledger, day)
+    books.run(day)
+    return books.run_state()
+
+
+PERSON = ["project_id", "id", "first_date", "last_date", "work_today", "work_total"]
+
+
+def snapshot_standings(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+    """The person standings kept as snapshots once ``day`` is closed."""
+    kept = closed(spark, tables_dir, day, revise=False).kept
+    return kept.read("people").select(F.col("date").alias("as_of"), *PERSON)
+
+
+def _undone(spark: SparkSession, tables_dir: str, last_closed, keep_day) -> DailyClose:
+    last, keep = C.as_date(last_closed), C.as_date(keep_day)
+    if not max(last - defaults.SNAPSHOT_KEEP * ONE_DAY, defaults.SPAN_START) <= keep <= last:
+        raise ValueError(f"no snapshot is kept for {keep} once {last} is closed")
+    books = closed(spark, tables_dir, last, revise=False)
+    books.roll_back(keep)
+    return books
+
+
+def roll_back(spark: SparkSession, tables_dir: str, last_closed=defaults.LAST_CLOSED,
+              keep_day=defaults.KEEP_DAY) -> DataFrame:
+    """Person standings after closing all days to ``last_closed`` and
+    returning to ``keep_day``."""
+    return _undone(spark, tables_dir, last_closed, keep_day).board("people", C.as_date(keep_day)).select(*PERSON)
+
+
+def rerun_after_rollback(spark: SparkSession, tables_dir: str, last_closed=defaults.LAST_CLOSED,
+                         keep_day=defaults.KEEP_DAY) -> DataFrame:
+    """The same, with the later days loaded and closed once more."""
+    books, last = _undone(spark, tables_dir, last_closed, keep_day), C.as_date(last_closed)
+    books.load(Ledger(spark, tables_dir, day=last, since=defaults.SPAN_START), last)
+    books.run(last)
+    return books.board("people", last).select(*PERSON)
 
 
 def resume_close(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END, broken=defaults.DAY) -> DataFrame:

@@ -139,12 +139,6 @@ def visible_work(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
     return standings.visible_work(v, day)
 
 
-def append_history(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    chain = day_chain(_through(spark, tables_dir, day), day)
-    return chain.select("project_id", C.lit_date(day).alias("date"), "id", "team_id",
-                        "work_units")
-
-
 def identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_lookup(Ledger(spark, tables_dir).t.participants)
 

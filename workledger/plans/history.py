@@ -1,31 +1,18 @@
-"""Daily close, audit, snapshots and recovery entry points.
-
-``close_days`` is the ordered daily close: for each day, retire merges,
-block removals, team backfill, the day's work, ranks, then a snapshot. The
-order matters (a retire applies only on its own day and a block deletes
-totals), so days run in sequence; each day's state is written to shared
-storage and read back, so every day's plan holds one day only and a lost
-executor recomputes at most that day. Everything inside a day is a set of
-joins and aggregates over all projects at once.
-"""
+"""Team history, rebuilt standings, the quick audit of one day, purging."""
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
 from workledger.functions.sizing import broadcast_if_small
 from workledger.operators import history as H
-from workledger.operators import identity, ingest, standings, summaries, teams
+from workledger.operators import ingest, standings, summaries, teams
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
 from workledger.plans.credit import Credits, credit_day, day_accumulated
-from workledger.session import materialize, work_path
+from workledger.session import read_written, work_path
 
 
 def _credits(spark: SparkSession, tables_dir: str) -> Credits:
@@ -48,7 +35,9 @@ def rewrite_team_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN
     shared checkpoint storage if not given) has its days replaced."""
     path = out_dir or work_path(spark, "team-history")
     H.write_days(_claimed(_credits(spark, tables_dir), day), path, ["date"])
-    return (spark.read.parquet(path).filter(F.col("date") <= C.lit_date(day))
+    stored = read_written(spark, path, "project_id int, date date, id bigint, team_id bigint, claimed_on date, "
+                                       "work_units decimal(22,0)")
+    return (stored.filter(F.col("date") <= C.lit_date(day))
             .select("project_id", "date", "id", "team_id", "claimed_on", "work_units"))
 
 
@@ -117,107 +106,6 @@ def audit_checks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
                       F.col("lhs").eqNullSafe(F.col("rhs")).alias("ok"))
 
 
-def audit_measures(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    """Per project on ``day``: today's and all-time work as seen by each
-    table (person history, platform history, summary, standings), work
-    hidden by blocks, team work by history, members and teams, and the
-    number of ranked people."""
-    c = _credits(spark, tables_dir)
-    d = C.lit_date(day)
-    h = c.history.filter(F.col("date") <= d)
-    e = c.entry.select(F.col("id").alias("credit_id"), F.col("entered").alias("_ec"))
-    er = c.entry.select("id", F.col("entered").alias("_er"))
-    hb = h.join(e, "credit_id", "left").join(er, "id", "left")
-    blocked_credit = F.col("_ec") <= F.col("date")
-    today = F.col("date") == d
-    m1 = hb.groupBy("project_id").agg(
-        F.sum(F.when(today, F.col("work_units"))).alias("history_today"),
-        F.sum("work_units").alias("history_total"),
-        F.sum(F.when(today & blocked_credit, F.col("work_units"))).alias("blocked_today_credit"),
-        F.sum(F.when(today & (F.col("_er") <= F.col("date")), F.col("work_units")))
-        .alias("blocked_today_raw"),
-        F.sum(F.when(blocked_credit, F.col("work_units"))).alias("blocked_total"),
-        F.countDistinct(F.when(today, F.col("credit_id"))).alias("participants_today"))
-    p = c.platform_days.filter(F.col("log_date") <= d).groupBy("project_id").agg(
-        F.sum(F.when(F.col("log_date") == d, F.col("work_units"))).alias("platform_today"),
-        F.sum("work_units").alias("platform_total"))
-    people = standings.update_participants(c.visible, day).groupBy("project_id").agg(
-        F.sum("work_today").alias("ranked_today"), F.sum("work_total").alias("ranked_total"),
-        F.count(F.lit(1)).alias("ranked_people"))
-    tv = c.visible.filter(F.col("team_visible") & (F.col("date") <= d))
-    team_hist = tv.groupBy("project_id").agg(
-        F.sum(F.when(F.col("date") == d, F.col("work_units"))).alias("team_history_today"),
-        F.sum("work_units").alias("team_history_total"))
-    tstand = standings.update_teams(c.visible, day).groupBy("project_id").agg(
-        F.sum("work_today").alias("teams_today"), F.sum("work_total").alias("teams_total"),
-        F.count(F.lit(1)).alias("ranked_teams"))
-    mstand = standings.member_totals(c.visible, day).groupBy("project_id").agg(
-        F.sum("work_total").alias("members_total"), F.count(F.lit(1)).alias("member_rows"))
-    out = (m1.join(p, "project_id", "full_outer").join(people, "project_id", "full_outer")
-           .join(team_hist, "project_id", "full_outer").join(tstand, "project_id", "full_outer")
-           .join(mstand, "project_id", "full_outer"))
-    cols = [c_ for c_ in out.columns if c_ != "project_id"]
-    return out.select("project_id", d.alias("date"),
-                      *[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in cols])
-
-
-# ------------------------------------------------------------ day close
-
-def clear_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return H.clear_day(Ledger(spark, tables_dir).t.projects, day)
-
-
-def snapshot_standings(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
-    return H.snapshots(c.visible, day, defaults.SNAPSHOT_KEEP, c.start)
-
-
-def roll_back(spark: SparkSession, tables_dir: str, last_closed=defaults.LAST_CLOSED,
-              keep_day=defaults.KEEP_DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
-    snaps = H.snapshots(c.visible, last_closed, defaults.SNAPSHOT_KEEP, c.start)
-    return H.roll_back(snaps, last_closed, keep_day, defaults.SNAPSHOT_KEEP, c.start)
-
-
-def _person_fold(c: Credits, start: dt.date, end: dt.date, state: DataFrame | None,
-                 snaps: dict) -> DataFrame:
-    """Advance person standings day by day from ``start`` to ``end``,
-    keeping a written snapshot of each day."""
-    per_day = materialize(
-        c.visible.groupBy("project_id", "date", F.col("credit_id").alias("id"))
-        .agg(F.sum("work_units").alias("work_units")), "visible-work")
-    if state is None:
-        state = per_day.limit(0).select(
-            "project_id", "id", F.lit(None).cast("date").alias("first_date"),
-            F.lit(None).cast("date").alias("last_date"),
-            F.lit(0).cast("decimal(22,0)").alias("work_today"),
-            F.lit(0).cast("decimal(22,0)").alias("work_total"))
-    day = start
-    while day <= end:
-        work = per_day.filter(F.col("date") == C.lit_date(day))
-        state = materialize(H.advance(state, work, ["project_id", "id"], day), "persons")
-        snaps[day] = state
-        for old in [k for k in snaps if k < day - dt.timedelta(days=defaults.SNAPSHOT_KEEP)]:
-            del snaps[old]
-        day += dt.timedelta(days=1)
-    return state
-
-
-def rerun_after_rollback(spark: SparkSession, tables_dir: str,
-                         last_closed=defaults.LAST_CLOSED,
-                         keep_day=defaults.KEEP_DAY) -> DataFrame:
-    """Close every day through ``last_closed``, roll back to ``keep_day``
-    from its kept snapshot, and close the later days again."""
-    c = _credits(spark, tables_dir)
-    last, keep = C.as_date(last_closed), C.as_date(keep_day)
-    snaps: dict = {}
-    _person_fold(c, c.start, last, None, snaps)
-    if keep not in snaps:
-        raise ValueError(f"no snapshot kept for {keep}")
-    restored = snaps[keep]
-    return _person_fold(c, keep + dt.timedelta(days=1), last, restored, {})
-
-
 def purge_consumed(spark: SparkSession, tables_dir: str, now=defaults.FRESHNESS_NOW) -> DataFrame:
     """Listed files still needed: the slowest project type's loading
     progress (its latest loaded stamp) bounds what may be dropped."""
@@ -236,170 +124,3 @@ def purge_consumed(spark: SparkSession, tables_dir: str, now=defaults.FRESHNESS_
 def load_delimited(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of the import text files under ``path``."""
     return H.load_delimited(spark, path)
-
-
-# --------------------------------------------------------- ordered close
-
-log = logging.getLogger(__name__)
-
-LINEAGE_DAYS = 7
-"""The close writes its state out at least this often (and after any day
-with merges, blocks or team moves), bounding what a lost executor redoes."""
-
-
-def close_days(c: Credits, start: dt.date, end: dt.date) -> dict[str, DataFrame]:
-    """Run the ordered daily close from ``start`` to ``end``.
-
-    Per day: fold accounts retired that day into their targets (people and
-    members), drop newly blocked people and teams and take blocked members'
-    totals off their teams, move teamless history of people joining a team,
-    then add the day's visible work. Ranks never feed later totals, so they
-    are computed for the published boards only: the last day, against the
-    day before. Returns the final ``persons``, ``members`` and ``teams`` and
-    a per-day ``log`` of totals.
-    """
-    t = c.t
-    visible = materialize(c.visible, "visible")
-    # Each teamless row moves once, with the first join that claims it.
-    claimed = materialize(
-        teams.claim_teamless(c.history, t.team_joins, t.participants, end)
-        .filter(F.col("claimed_on").isNotNull())
-        .join(identity.blocked_teams(t.teams), "team_id", "left_anti"), "claimed")
-    person_work = materialize(
-        visible.groupBy("project_id", "date", F.col("credit_id").alias("id"))
-        .agg(F.sum("work_units").alias("work_units")), "person-work")
-    team_rows = visible.filter("team_visible")
-    member_work = materialize(
-        team_rows.groupBy("project_id", "date", F.col("credit_id").alias("id"), "team_id")
-        .agg(F.sum("work_units").alias("work_units")), "member-work")
-    team_work = materialize(
-        team_rows.groupBy("project_id", "date", "team_id")
-        .agg(F.sum("work_units").alias("work_units")), "team-work")
-    # Per-day changes, computed for all days at once and kept small.
-    retiring = materialize(
-        t.participants.filter((F.col("retire_date") >= C.lit_date(start))
-                              & (F.col("retire_date") <= C.lit_date(end))
-                              & (F.col("retire_to") >= 1)).select("id", "retire_to", "retire_date"),
-        "retiring")
-    joins_by_day = materialize(
-        t.team_joins.filter(F.col("join_date").between(C.lit_date(start), C.lit_date(end))),
-        "joins")
-    join_days = {r.join_date for r in joins_by_day.select("join_date").distinct().collect()}
-    retire_days = {r.retire_date for r in retiring.select("retire_date").distinct().collect()}
-    blocked_all = materialize(c.entry, "block-entry")
-    # Blocks only switch on: people blocked earlier are already gone and
-    # their credit is hidden from visible work, so removal runs on entry days.
-    block_days = {max(r.entered, start) for r in
-                  blocked_all.filter(F.col("entered") <= C.lit_date(end))
-                  .select("entered").distinct().collect()}
-    empty_dates = [F.lit(None).cast("date").alias("first_date"),
-                   F.lit(None).cast("date").alias("last_date"),
-                   F.lit(0).cast("decimal(22,0)").alias("work_today"),
-                   F.lit(0).cast("decimal(22,0)").alias("work_total")]
-    persons = person_work.limit(0).select("project_id", "id", *empty_dates)
-    members = member_work.limit(0).select("project_id", "id", "team_id", *empty_dates)
-    team_st = team_work.limit(0).select("project_id", "team_id", *empty_dates)
-    prev_persons = prev_teams = None
-    logs = []
-    day = start
-    since_cut = 0
-    log.info("close inputs ready")
-    while day <= end:
-        began = time.time()
-        d = C.lit_date(day)
-        prev_persons, prev_teams = persons, team_st
-        changed = False
-        if day in retire_days:
-            persons = standings.merge_retired(persons, t.participants, blocked_all, day)
-            members = standings.merge_retired_members(members.drop("work_today"), t.participants,
-                                                      blocked_all, day)
-            changed = True
-        if day in block_days:
-            blocked = blocked_all.filter(F.col("entered") <= d).select("id")
-            bteams = identity.sync_blocked_teams(t.teams, day, c.start)
-            persons = standings.drop_blocked_people(persons, blocked)
-            team_st = standings.remove_blocked(team_st, members, blocked, bteams)
-            members = standings.drop_blocked_people(members, blocked)
-            changed = True
-        if day in join_days:
-            rows = standings.credited_as_of(claimed.filter(F.col("claimed_on") == d),
-                                            t.participants, blocked_all, day)
-            moved = rows.groupBy("project_id", "id", "team_id").agg(
-                C.work(F.sum("work_units")).alias("work_units"),
-                F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-            team_st = standings.apply_backfill(team_st, moved).drop("moved_members")
-            members = standings.apply_backfill_members(members, moved)
-            changed = True
-        persons = H.advance(persons, person_work.filter(F.col("date") == d),
-                            ["project_id", "id"], day)
-        members = H.advance(members, member_work.filter(F.col("date") == d),
-                            ["project_id", "id", "team_id"], day)
-        team_st = H.advance(team_st, team_work.filter(F.col("date") == d),
-                            ["project_id", "team_id"], day)
-        since_cut += 1
-        if changed or since_cut >= LINEAGE_DAYS or day == end:
-            persons = materialize(persons, "persons")
-            members = materialize(members, "members")
-            team_st = materialize(team_st, "teams")
-            since_cut = 0
-        logs.append(_day_log(persons, team_st, day))
-        log.info("closed %s in %.1fs", day, time.time() - began)
-        day += dt.timedelta(days=1)
-    ranked_p = _with_previous(standings.rank_standings(persons),
-                              standings.rank_standings(prev_persons), "id", end)
-    ranked_t = _with_previous(standings.rank_standings(team_st),
-                              standings.rank_standings(prev_teams), "team_id", end)
-    day_logs = logs[0]
-    for extra in logs[1:]:
-        day_logs = day_logs.unionByName(extra)
-    return {"persons": ranked_p, "members": members, "teams": ranked_t, "log": day_logs}
-
-
-def _with_previous(today: DataFrame, yesterday: DataFrame | None, key: str, day) -> DataFrame:
-    if yesterday is None:
-        return today.withColumn("day_rank_previous", F.col("day_rank")) \
-            .withColumn("overall_rank_previous", F.col("overall_rank"))
-    y = yesterday.select("project_id", key, F.col("day_rank").alias("_pd"),
-                         F.col("overall_rank").alias("_po"))
-    j = today.join(y, ["project_id", key], "left")
-    new = (F.col("first_date") == C.lit_date(day)) | F.col("_pd").isNull()
-    return j.withColumn("day_rank_previous", F.when(new, F.col("day_rank")).otherwise(F.col("_pd"))) \
-        .withColumn("overall_rank_previous",
-                    F.when(new, F.col("overall_rank")).otherwise(F.col("_po"))) \
-        .drop("_pd", "_po")
-
-
-def _day_log(persons: DataFrame, team_st: DataFrame, day) -> DataFrame:
-    p = persons.groupBy("project_id").agg(
-        F.count(F.lit(1)).alias("people"), C.work(F.sum("work_today")).alias("people_today"),
-        C.work(F.sum("work_total")).alias("people_total"))
-    t = team_st.groupBy("project_id").agg(
-        F.count(F.lit(1)).alias("teams"), C.work(F.sum("work_today")).alias("teams_today"),
-        C.work(F.sum("work_total")).alias("teams_total"))
-    return p.join(t, "project_id", "full_outer").withColumn("date", C.lit_date(day))
-
-
-def close_all_days(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
-                   end=defaults.SPAN_END) -> DataFrame:
-    """Final per-person standings after closing every day of the span."""
-    c = _credits(spark, tables_dir)
-    return close_days(c, C.as_date(start), C.as_date(end))["persons"]
-
-
-def team_close(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
-               end=defaults.SPAN_END) -> DataFrame:
-    """Team standings after closing every day, with member counts."""
-    c = _credits(spark, tables_dir)
-    out = close_days(c, C.as_date(start), C.as_date(end))
-    members = out["members"].select("project_id", F.col("id").alias("credit_id"), "team_id",
-                                    F.col("last_date").alias("date"))
-    counts = teams.member_counts(members, c.t.team_joins, end)
-    return out["teams"].join(counts, ["project_id", "team_id"], "left")
-
-
-def daily_close(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
-                end=defaults.SPAN_END) -> DataFrame:
-    """Per closed day and project: people and teams on the boards and
-    their work today and in total, as the ordered close leaves them."""
-    c = _credits(spark, tables_dir)
-    return close_days(c, C.as_date(start), C.as_date(end))["log"]

@@ -103,6 +103,14 @@ def confirmed_stubs(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END,
     return verify.confirmed_stubs(v.summary(day), v.t.stub_catalog, quorum, min_client)
 
 
+def confirmation_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END,
+                         quorum: int = defaults.QUORUM, min_client: int = defaults.MIN_CLIENT) -> DataFrame:
+    """Every answer confirmed on some day to ``day``, and whether merges undid it."""
+    v = Verification(spark, tables_dir)
+    since = v.dated_rows.filter(F.col("date") >= C.lit_date(v.start))
+    return verify.confirmation_history(since, v.t.participants, v.t.stub_catalog, day, quorum, min_client)
+
+
 def conflicting_results(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
     v = Verification(spark, tables_dir)
     return verify.conflicting_results(v.results(day), v.t.participants, v.t.stub_catalog)

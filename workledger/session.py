@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,15 +62,17 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None while nothing has been written there.
-    Any other failure to read is raised: taking it for an empty table could
-    reissue ids or add a day twice."""
+def read_written(spark: SparkSession, path: str, schema: str | StructType | None = None
+                 ) -> DataFrame | None:
+    """The table at ``path``. While it has no rows yet: an empty one with the
+    columns of ``schema``, or None if that is not given. Any other failure to
+    read is raised: taking it for an empty table could reissue ids or add a
+    day twice."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+            return None if schema is None else spark.createDataFrame([], schema)
         raise
 
 
