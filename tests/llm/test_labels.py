@@ -87,6 +87,17 @@ def test_names_written_as_one_word(text, labels):
     assert licenses.summary(text.encode())[5] == labels
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the GPL", "gpl"), ("licensed under the LGPL", "lgpl"), ("GPL version 2", "gpl-2.0"),
+    ("the GNU GPL version 3", "gpl-3.0"), ("under the MPL", "mpl"), ("MIT licence", "mit"),
+    ("GNU General Public Licence", "gpl"), ("the Apache Licence, v2", "apache-2.0"), ("MPL v2.0", "mpl-2.0"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided", "bsd"),
+    ("he works at the MIT under the dean", ""), ("the mpl of a lens", "")])
+def test_everyday_mentions(text, labels):
+    assert licenses.summary(text.encode())[5] == labels
+
+
 def spellings(expression):
     """What an expression of groups, ``?`` and alternatives matches; a class
     of characters, and its repetition, stands for one digit."""
@@ -139,6 +150,17 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
     assert got[101, 2]["rendered"].endswith("|>\n\n<|end|>")
 
 
+def test_texts_and_stated_roles_stay_whole(spark):
+    # Made-up turns whose text opens like a marker though the role is stated.
+    rows = [(1, 0, "user", "Question: which car?", "user", "Question: which car?"),
+            (1, 1, "Assistant", "Model: Toyota Corolla, 2004", "assistant", "Model: Toyota Corolla, 2004"),
+            (1, 2, "tool", "Answer: 42", "tool", "Answer: 42"), (1, 3, " Developer ", None, "developer", ""),
+            (1, 4, " ", "Bot: Context: none", "assistant", "Context: none")]
+    turns = spark.createDataFrame([r[:4] for r in rows], "conv_id long, turn int, role string, text string")
+    got = {r["turn"]: (r["role"], r["rendered"]) for r in chat.format_chats(turns.withColumn("other", F.lit("x"))).collect()}
+    assert got == {t: (role, f"<|{role}|>\n{body}\n<|end|>") for _, t, _, _, role, body in rows}
+
+
 def test_odd_turns_stay(spark):
     rows = [(None, None, None, None)] * 2 + [(1, None, "user", "x")] * 3 + [(2, 10**6, "user", "late"), (2, 0, "ai", "a")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

@@ -46,19 +46,23 @@ def _role_code(name: Column) -> Column:
 
 
 def observed(turns: DataFrame) -> DataFrame:
-    """``turns`` with ``marker`` (a role's number, or ``UNMARKED``), ``shape``
-    (a class of line features) and ``body`` (the text without its marker)."""
-    text = F.coalesce("text", F.lit(""))
+    """``turns`` with ``marker`` (a role's number, or ``UNMARKED``), ``other``
+    (a stated role that is none of ``ROLES``, else null), ``shape`` (a class of
+    line features) and ``body``: the text, without the marker that opens it
+    where that alone tells the role."""
+    text, stated = F.coalesce("text", F.lit("")), F.lower(F.trim(F.coalesce("role", F.lit(""))))
     names = "|".join(n for role in ROLES for n in SPEAKERS[role])
     lead = rf"(?i)^\s*({names})\s*:\s*"
     spoken = F.lower(F.regexp_extract(text, lead, 1))
     chars, lines = F.length(text), F.size(F.split(text, "\n"))
     shape = (F.least(F.lit(5), F.floor(F.log2(1 + chars / 64))) * 4
              + F.when(lines > 2, 2).otherwise(0) + F.when(text.rlike(r"\?\s*$"), 1).otherwise(0))
+    leads = (stated == "") & _role_code(spoken).isNotNull()
     return turns.withColumns({
-        "marker": F.coalesce(_role_code(F.lower(F.trim("role"))), _role_code(spoken), F.lit(UNMARKED)).cast("int"),
+        "marker": F.coalesce(_role_code(stated), F.when(leads, _role_code(spoken)), F.lit(UNMARKED)).cast("int"),
+        "other": F.when((stated != "") & _role_code(stated).isNull(), stated),
         "shape": shape.cast("int"),
-        "body": F.when(_role_code(spoken).isNotNull(), F.regexp_replace(text, lead, "")).otherwise(text)})
+        "body": F.when(leads, F.regexp_replace(text, lead, "")).otherwise(text)})
 
 
 def in_order(turns: DataFrame) -> DataFrame:
@@ -193,19 +197,21 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """Every turn with its recovered role and canonical rendering.
 
     ``turns`` has ``conv_id, turn, role, text``. Returns ``conv_id, turn,
-    role`` (one of ``ROLES``) and ``rendered``. Turns follow their number;
-    those without one come last, ties by a hash of the text. A null text is
-    rendered empty, rows without ``conv_id`` form one conversation, and
-    repeated rows stay. Only texts of unmarked turns are stored on the way.
+    role`` and ``rendered``. A role is one of ``ROLES``, or the stated one if
+    it is another, such as a tool's; such turns take no part in the model.
+    Turns follow their number; those without one come last, ties by a hash of
+    the text. A null text is rendered empty, rows without ``conv_id`` form one
+    conversation, repeated rows stay, and an empty table gives no rows. Only
+    texts of unmarked turns are stored on the way.
     """
     seen = observed(turns)
-    unmarked = F.col("marker") == UNMARKED
-    kept = materialize(seen.select(
+    unmarked, known = F.col("marker") == UNMARKED, F.col("other").isNull()
+    kept = materialize(seen.filter(known).select(
         "conv_id", "turn", "marker", "shape", F.when(unmarked, F.col("body")).alias("body"),
         F.xxhash64("body").alias("tie"), F.monotonically_increasing_id().alias("row")), "turns")
     found = kept.filter(unmarked).join(recovered(in_order(kept)), "row")
     names = F.array(*map(F.lit, ROLES))
-    return (seen.filter(~unmarked).withColumn("code", F.col("marker")).select("conv_id", "turn", "code", "body")
-            .unionByName(found.select("conv_id", "turn", "code", "body"))
-            .select("conv_id", "turn", F.element_at(names, F.col("code") + 1).alias("role"), "body")
+    stated = F.coalesce("other", F.element_at(names, F.col("marker") + 1))
+    return (seen.filter(~unmarked | ~known).select("conv_id", "turn", stated.alias("role"), "body")
+            .unionByName(found.select("conv_id", "turn", F.element_at(names, F.col("code") + 1).alias("role"), "body"))
             .select("conv_id", "turn", "role", render(F.col("role"), F.col("body")).alias("rendered")))

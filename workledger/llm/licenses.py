@@ -33,6 +33,9 @@ V = r"(?:version |v ?)?"
 
 NAMES = {
     # label: (keywords, expression for its name in running text)
+    "gpl": ("gnu", r"gnu general public license"),
+    "apache": ("apache", r"apache (?:software )?license"),
+    "mit": ("mit", r"mit license"),
     "agpl-3.0": ("affero", rf"(?:gnu )?affero general public license(?: {V}3(?: 0)?)?"),
     "lgpl-2.0": ("gnu", rf"gnu library general public license(?: {V}2(?: 0)?)?"),
     "lgpl-2.1": ("lesser", rf"(?:gnu )?lesser general public license {V}2 1"),
@@ -45,45 +48,45 @@ NAMES = {
     "apache-1.1": ("apache", rf"apache (?:software )?license {V}1 1"),
     "apache-2.0": ("apache", rf"apache (?:software )?license {V}2(?: 0)?"),
     "mit-0": ("attribution", r"mit no attribution(?: license)?"),
-    "x11": ("x11", r"x11 (?:license|licence)"),
-    "bsd-2-clause": ("bsd freebsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) (?:license|licence)"),
-    "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) (?:license|licence)"),
-    "bsd-4-clause": ("bsd", r"(?:original bsd|old bsd|bsd 4 clause|4 clause bsd) (?:license|licence)"),
-    "0bsd": ("bsd 0bsd", r"(?:zero clause bsd|bsd zero clause|0bsd)(?: license| licence)?"),
-    "bsd": ("bsd", r"(?:berkeley |style )?bsd (?:style )?(?:license|licence)"),
-    "isc": ("isc", r"isc (?:license|licence)"),
-    "zlib": ("zlib", r"zlib(?: libpng)? (?:license|licence)"),
-    "libpng": ("libpng", r"libpng (?:license|licence)(?: version 2)?"),
-    "mpl-1.1": ("mozilla", rf"mozilla public (?:license|licence) {V}1 1"),
-    "mpl-2.0": ("mozilla", rf"mozilla public (?:license|licence)(?: {V}2(?: 0)?)?"),
-    "epl-1.0": ("eclipse", rf"eclipse public (?:license|licence) {V}1(?: 0)?"),
-    "epl-2.0": ("eclipse", rf"eclipse public (?:license|licence)(?: {V}2(?: 0)?)?"),
-    "eupl": ("union", r"european union public (?:license|licence)(?: v(?:ersion)? 1 [12])?"),
-    "cddl": ("distribution", r"common development and distribution (?:license|licence)(?: 1 [01])?"),
-    "cpl": ("common", r"common public (?:license|licence)(?: version 1(?: 0)?)?"),
-    "artistic-2.0": ("artistic", r"artistic (?:license|licence) (?:version )?2(?: 0)?"),
-    "artistic": ("artistic", r"artistic (?:license|licence)"),
-    "bsl-1.0": ("boost", r"boost software (?:license|licence)(?: version 1(?: 0)?)?"),
-    "busl-1.1": ("business", r"business source (?:license|licence)(?: 1 1)?"),
-    "sspl": ("server", r"server side public (?:license|licence)(?: version 1)?"),
-    "elastic-2.0": ("elastic", r"elastic (?:license|licence)(?: 2 0| version 2)?"),
+    "x11": ("x11", r"x11 license"),
+    "bsd-2-clause": ("bsd freebsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) license"),
+    "bsd-3-clause": ("bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license"),
+    "bsd-4-clause": ("bsd", r"(?:original bsd|old bsd|bsd 4 clause|4 clause bsd) license"),
+    "0bsd": ("bsd 0bsd", r"(?:zero clause bsd|bsd zero clause|0bsd)(?: license)?"),
+    "bsd": ("bsd", r"(?:berkeley |style )?bsd (?:style )?license"),
+    "isc": ("isc", r"isc license"),
+    "zlib": ("zlib", r"zlib(?: libpng)? license"),
+    "libpng": ("libpng", r"libpng license(?: version 2)?"),
+    "mpl-1.1": ("mozilla", rf"mozilla public license {V}1 1"),
+    "mpl-2.0": ("mozilla", rf"mozilla public license(?: {V}2(?: 0)?)?"),
+    "epl-1.0": ("eclipse", rf"eclipse public license {V}1(?: 0)?"),
+    "epl-2.0": ("eclipse", rf"eclipse public license(?: {V}2(?: 0)?)?"),
+    "eupl": ("union", r"european union public license(?: v(?:ersion)? 1 [12])?"),
+    "cddl": ("distribution", r"common development and distribution license(?: 1 [01])?"),
+    "cpl": ("common", r"common public license(?: version 1(?: 0)?)?"),
+    "artistic-2.0": ("artistic", r"artistic license (?:version )?2(?: 0)?"),
+    "artistic": ("artistic", r"artistic license"),
+    "bsl-1.0": ("boost", r"boost software license(?: version 1(?: 0)?)?"),
+    "busl-1.1": ("business", r"business source license(?: 1 1)?"),
+    "sspl": ("server", r"server side public license(?: version 1)?"),
+    "elastic-2.0": ("elastic", r"elastic license(?: 2 0| version 2)?"),
     "unlicense": ("unlicense", r"(?:the )?unlicense"),
-    "wtfpl": ("want", r"do what the f\w* you want to public (?:license|licence)"),
-    "psf": ("python", r"python software foundation (?:license|licence)(?: version 2)?"),
-    "php": ("php", r"php (?:license|licence)(?: version 3 01?)?"),
-    "ruby": ("ruby", r"ruby (?:license|licence)"),
-    "openssl": ("openssl", r"openssl (?:license|licence)"),
-    "postgresql": ("postgresql", r"postgresql (?:license|licence)"),
-    "ofl-1.1": ("font", r"(?:sil )?open font (?:license|licence)(?: version 1 1)?"),
-    "ncsa": ("illinois", r"university of illinois(?: ncsa)? open source (?:license|licence)"),
-    "afl-3.0": ("academic", r"academic free (?:license|licence)(?: version 3(?: 0)?| v 3(?: 0)?)?"),
-    "osl-3.0": ("open", r"open software (?:license|licence)(?: version 3(?: 0)?| v 3(?: 0)?)?"),
-    "ms-pl": ("microsoft", r"microsoft public (?:license|licence)"),
-    "ms-rl": ("microsoft", r"microsoft reciprocal (?:license|licence)"),
-    "odbl-1.0": ("database", r"open database (?:license|licence)(?: 1 0)?"),
-    "odc-by": ("data", r"open data commons attribution (?:license|licence)"),
-    "pddl": ("domain", r"public domain dedication and (?:license|licence)"),
-    "cecill": ("cecill", r"cecill(?: free software)?(?: license| licence)?(?: 2 1)?"),
+    "wtfpl": ("want", r"do what the f\w* you want to public license"),
+    "psf": ("python", r"python software foundation license(?: version 2)?"),
+    "php": ("php", r"php license(?: version 3 01?)?"),
+    "ruby": ("ruby", r"ruby license"),
+    "openssl": ("openssl", r"openssl license"),
+    "postgresql": ("postgresql", r"postgresql license"),
+    "ofl-1.1": ("font", r"(?:sil )?open font license(?: version 1 1)?"),
+    "ncsa": ("illinois", r"university of illinois(?: ncsa)? open source license"),
+    "afl-3.0": ("academic", r"academic free license(?: version 3(?: 0)?| v 3(?: 0)?)?"),
+    "osl-3.0": ("open", r"open software license(?: version 3(?: 0)?| v 3(?: 0)?)?"),
+    "ms-pl": ("microsoft", r"microsoft public license"),
+    "ms-rl": ("microsoft", r"microsoft reciprocal license"),
+    "odbl-1.0": ("database", r"open database license(?: 1 0)?"),
+    "odc-by": ("data", r"open data commons attribution license"),
+    "pddl": ("domain", r"public domain dedication and license"),
+    "cecill": ("cecill", r"cecill(?: free software)?(?: license)?(?: 2 1)?"),
     "mulan-2.0": ("mulan", r"mulan (?:psl|permissive software license)(?: v2| version 2)?"),
     "cc0-1.0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
     "cc-by-nc-nd": ("attribution", r"attribution non ?commercial no ?deriv\w+"),
@@ -97,22 +100,36 @@ NAMES = {
 
 CODES = {
     # label: (keywords, short identifier as it reads once punctuation is gone)
-    "agpl-3.0": ("agpl agplv3 agpl3", r"agpl(?:v| )?3(?: 0)?"),
-    "gpl-2.0": ("gpl gplv2 gpl2", r"gpl ?v?2(?: 0)?"), "gpl-3.0": ("gpl gplv3 gpl3", r"gpl ?v?3(?: 0)?"),
-    "lgpl-2.1": ("lgpl lgplv2 lgpl2", r"lgpl ?v?2 1"), "lgpl-3.0": ("lgpl lgplv3 lgpl3", r"lgpl ?v?3(?: 0)?"),
-    "apache-2.0": ("apache", r"apache 2 0"),
+    "gpl": ("gpl", r"(?:gnu )?gpl"), "lgpl": ("lgpl", r"(?:gnu )?lgpl"), "agpl": ("agpl", r"(?:gnu )?agpl"),
+    "agpl-3.0": ("agpl agplv3 agpl3", rf"(?:gnu )?agpl(?: {V}|v)?3(?: 0)?"),
+    "gpl-2.0": ("gpl gplv2 gpl2", rf"(?:gnu )?gpl(?: {V}|v)?2(?: 0)?"),
+    "gpl-3.0": ("gpl gplv3 gpl3", rf"(?:gnu )?gpl(?: {V}|v)?3(?: 0)?"),
+    "lgpl-2.1": ("lgpl lgplv2 lgpl2", rf"(?:gnu )?lgpl(?: {V}|v)?2 1"),
+    "lgpl-3.0": ("lgpl lgplv3 lgpl3", rf"(?:gnu )?lgpl(?: {V}|v)?3(?: 0)?"),
+    "apache-2.0": ("apache", rf"apache {V}2 0"), "mpl": ("mpl", r"mpl"), "epl": ("epl", r"epl"),
     "bsd-2-clause": ("bsd", r"bsd 2 clause"), "bsd-3-clause": ("bsd", r"bsd 3 clause"),
-    "mpl-2.0": ("mpl", r"mpl 2 0"), "epl-2.0": ("epl", r"epl 2 0"), "mit": ("mit", r"mit"),
+    "mpl-2.0": ("mpl", rf"mpl {V}2(?: 0)?"), "epl-2.0": ("epl", rf"epl {V}2(?: 0)?"), "mit": ("mit", r"mit"),
     "isc": ("isc", r"isc"), "zlib": ("zlib", r"zlib"), "unlicense": ("unlicense", r"unlicense"),
     "cc-by-4.0": ("cc", r"cc by 4 0"), "cc-by-3.0": ("cc", r"cc by 3 0"), "cc-by-sa": ("cc", r"cc by sa(?: \d \d)?"),
     "cc-by-nc": ("cc", r"cc by nc(?: \d \d)?"), "cc-by-nd": ("cc", r"cc by nd(?: \d \d)?"),
     "cc-by-nc-sa": ("cc", r"cc by nc sa(?: \d \d)?"), "cc-by-nc-nd": ("cc", r"cc by nc nd(?: \d \d)?"),
     "cc0-1.0": ("cc0", r"cc0 1 0"),
 }
-BARE = {"cc-by-4.0", "cc-by-3.0", "cc-by-sa", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd", "cc0-1.0",
+BARE = {"gpl", "lgpl", "agpl", "mpl-2.0", "epl-2.0", "cc-by-4.0", "cc-by-3.0", "cc-by-sa", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd", "cc0-1.0",
         "bsd-2-clause", "bsd-3-clause", "apache-2.0", "agpl-3.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0"}
 """Codes that mean the license wherever they stand."""
 
+UNDER = {"mpl", "epl"}
+"""Codes that mean the license after "under the"."""
+
+TEXTS = {
+    # label: (keywords, words from the opening of the license's own text)
+    "mit": ("hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    "isc": ("hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose "
+                      r"with or without fee is hereby granted"),
+    "bsd": ("redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+}
+
 GRANT = (r"(?:licensed|released|distributed|available|published|provided|redistribute it|covered)"
          r"(?: and or modify it)? (?:under|by)(?: the)?(?: terms of)?(?: the)? ")
 
@@ -139,10 +156,14 @@ def rules() -> tuple[Rule, ...]:
 
     for label, (keywords, code) in CODES.items():
         add(0, 1.0, label, keywords, rf"spdx license identifier (?:{code})(?: only| or later)?")
-        add(1, 0.9, label, keywords, rf"{GRANT}(?:{code})(?: license| licence)?")
+        add(1, 0.9, label, keywords, rf"{GRANT}(?:{code})(?: license)?")
         add(1, 0.9, label, keywords, rf"license (?:{code})")
         if label in BARE:
             add(3, 0.6, label, keywords, code)
+        if label in UNDER:
+            add(3, 0.6, label, keywords, rf"under the (?:terms of the )?{code}")
+    for label, (keywords, opening) in TEXTS.items():
+        add(1, 0.95, label, keywords, opening)
     for label, (keywords, name) in NAMES.items():
         add(1, 0.95, label, keywords, rf"{GRANT}(?:{name})")
         add(1, 0.95, label, keywords, rf"(?:subject to|see|read) the(?: terms of the)? (?:{name})")
@@ -212,7 +233,7 @@ def summary(text: bytes | None) -> tuple[int, int, int | None, int | None, str,
         return len(words), 0, None, None, "", "", 0.0
     line = b" %b " % b" ".join(words)
     places = sorted(phrase_starts(line))
-    finds = scan(present, line)
+    finds = scan(present, line.replace(b"licence", b"license"))
     base = {label for _, label in places}
     first = line.count(b" ", 0, places[0][0]) if places else None
     last = line.count(b" ", 0, places[-1][0]) if places else None
@@ -228,7 +249,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     labels, score``: the places of base phrases and their first and last word
     (from 0; null without any), the distinct labels of these and of all rules,
     sorted and comma-joined, and the surest find's confidence (0 without any).
-    A null text has no words; repeated rows are scanned one by one.
+    A null text has no words; repeated rows are scanned one by one; an empty
+    table gives none.
     """
     fields = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
