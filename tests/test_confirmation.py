@@ -32,7 +32,7 @@ def recount(returns, people, last):
 
 
 def test_merges_undo_and_returns_restore_confirmations(spark):
-    pick = random.Random(6)
+    pick = random.Random(11)
     people = {i: (pick.choice([0, 0, None, i, pick.randint(1, 8)]), pick.choice([None, START - dt.timedelta(days=3)] + [
         START + dt.timedelta(days=n) for n in range(DAYS)])) for i in range(1, 9)}
     returns = [(pick.randint(1, 150), 1, pick.randint(1, 9), pick.choice([8010, 8014, 8020]),
