@@ -357,6 +357,41 @@ def ingest_totals(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
                                             "work_units", "lines")
 
 
+def repeated_credit(lines: DataFrame, log_files: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per project and address: the lines that count, their distinct units,
+    all work, and the part of it that comes from returning a unit again.
+
+    ``lines`` has ``file_name, time_stamp, email, project_id, work_units,
+    unit``. Only a unit's largest return is not repeated work. Returns are
+    summed by unit first, so that a busy address brings its units, not its
+    lines, to one task.
+    """
+    counted = (lines.join(log_files.select("file_name", "log_date"), "file_name")
+               .filter(F.col("time_stamp") == F.col("log_date"))
+               .join(project_dim(projects, "O").select("project_id", "multiplier"), "project_id")
+               .withColumn("_work", F.col("work_units") * F.col("multiplier")))
+    per_unit = counted.groupBy("project_id", C.email_key(F.col("email")).alias("email"), "unit").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_work").alias("_all"), F.max("_work").alias("_once"))
+    return per_unit.groupBy("project_id", "email").agg(
+        F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).alias("units"),
+        C.work(F.sum("_all")).alias("work_units"), C.work(F.sum(F.col("_all") - F.col("_once"))).alias("repeated_work"))
+
+
+def enroll(totals: DataFrame, participants: DataFrame, team_joins: DataFrame, domain_rules: DataFrame
+           ) -> tuple[DataFrame, DataFrame]:
+    """New accounts for the unknown addresses of ``totals`` (``email,
+    log_date``), created on the first day seen, and their joins to the team of
+    their address's domain. Both have the columns of the tables they extend."""
+    keys = participant_keys(participants).withColumnRenamed("email_key", "email")
+    new = (totals.groupBy("email").agg(F.min("log_date").alias("created")).join(keys, "email", "left_anti"))
+    accounts = number_new(new, ["created", "email"], participants).select(
+        "id", "email", F.lit(0).alias("listmode"), F.lit(0).cast("long").alias("retire_to"),
+        F.lit(None).cast("date").alias("retire_date"), "created")
+    joins = (auto_join_teams(accounts, team_joins, domain_rules, "1970-01-01").drop("join_date")
+             .join(accounts.select(F.col("id").alias("participant_id"), F.col("created").alias("join_date")), "participant_id"))
+    return accounts, joins.select("participant_id", "team_id", "join_date", "last_date")
+
+
 def person_platforms(rows: DataFrame, log_files: DataFrame, projects: DataFrame,
                      participants: DataFrame) -> DataFrame:
     """Per project, account and platform: first and last day with work, and

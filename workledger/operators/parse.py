@@ -383,13 +383,14 @@ def detail_logs(lines: DataFrame, proxy: bool = False, dialects: dict | None = N
     return rows.select(*cols)
 
 
-def filter_results(lines: DataFrame) -> DataFrame:
+def filter_results(lines: DataFrame, with_address: bool = False) -> DataFrame:
     """Split ruler-feed lines into verification rows and rejects.
 
     Only 9-field lines of the ruler feeds can be accepted. A line is
     rejected for ``version <= 8012`` on OS 1 (old clients with a known
     fault), for a unit outside projects 24 and 25, or for a numeric field
     that is not an integer. Status is not checked and nothing is folded.
+    ``with_address`` adds the sender's IP ``address`` as written.
     """
     f = F.split(F.col("line"), ",", -1)
     feed = C.feed_of(F.col("file_name"))
@@ -402,7 +403,7 @@ def filter_results(lines: DataFrame) -> DataFrame:
     nine = F.size(F.col("_f")) == 9
     df = df.select(
         "file_name", nine.alias("_nine"),
-        F.when(nine, F.ltrim(field(3))).alias("email"),
+        field(2).alias("address"), F.when(nine, F.ltrim(field(3))).alias("email"),
         F.when(nine, field(4)).alias("stub_marks"),
         F.when(nine, C.to_long(field(5))).alias("nodecount"),
         F.when(nine, C.to_int(field(6))).alias("os_type"),
@@ -415,4 +416,4 @@ def filter_results(lines: DataFrame) -> DataFrame:
     known_unit = F.col("stub_marks").startswith("24") | F.col("stub_marks").startswith("25")
     accepted = F.coalesce(F.col("_nine") & numbers & ~old_client & known_unit, F.lit(False))
     return df.select("file_name", accepted.alias("accepted"), "email", "stub_marks",
-                     "nodecount", "os_type", "cpu_type", "version")
+                     "nodecount", "os_type", "cpu_type", "version", *(["address"] if with_address else []))

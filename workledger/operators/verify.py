@@ -23,6 +23,7 @@ from workledger.functions import columns as C
 from workledger.functions.numbering import dense_number
 from workledger.operators import identity
 from workledger.operators.ingest import participant_keys
+from workledger.session import materialize
 
 RESULT_KEY = ["id", "stub_id", "nodecount", "os_type", "cpu_type", "version"]
 PLATFORM = ["os_type", "cpu_type", "version"]
@@ -213,6 +214,78 @@ def confirmation_history(dated_returns: DataFrame, participants: DataFrame, cata
                     (F.col("last_confirmed") == d).alias("confirmed"), "participants", "max_client"))
 
 
+def unconfirmed_stubs(summary: DataFrame, catalog: DataFrame, quorum: int = 2,
+                      min_client: int = TRUSTED_CLIENT) -> DataFrame:
+    """Catalogued stubs without a confirmed answer, and what each still lacks."""
+    found = summary.groupBy("stub_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.max("participants").alias("people"), F.max("max_client").alias("max_client"))
+    answers, people = (F.coalesce(c, F.lit(0)).cast("long") for c in ("answers", "people"))
+    taken = F.col("stub_marks").startswith("24") | F.col("stub_marks").startswith("25")
+    reason = (F.when(~taken, "not verified").when(answers == 0, "unanswered").when(people >= quorum, "old client")
+              .when(answers >= 2, "disputed").otherwise("one person"))
+    done = confirmed_pairs(summary, quorum, min_client).select("stub_id")
+    return catalog.join(done, "stub_id", "left_anti").join(found, "stub_id", "left").select(
+        "stub_id", "stub_marks", "project_id", reason.alias("reason"), answers.alias("answers"),
+        people.alias("people"), "max_client")
+
+
+def client_faults(results: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per platform: its returns, those for stubs with one confirmed answer,
+    and how many of these gave another."""
+    judged = (confirmed_pairs(summary).groupBy("stub_id").agg(F.count(F.lit(1)).alias("n"), F.first("nodecount").alias("right"))
+              .filter("n = 1").select("stub_id", "right"))
+    per_answer = results.groupBy("stub_id", "nodecount", *PLATFORM).agg(F.sum("return_count").alias("n"))
+
+    def total(condition: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long").alias(name)
+
+    counts = per_answer.join(judged, "stub_id", "left").groupBy(*PLATFORM).agg(
+        total(F.lit(True), "returns"), total(F.col("right").isNotNull(), "judged"),
+        total(F.col("right") != F.col("nodecount"), "wrong"))
+    return counts.withColumn("wrong_ratio", F.when(F.col("judged") > 0, F.col("wrong") / F.col("judged")))
+
+
+ADDRESS = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+
+
+def linked_people(witnesses: DataFrame) -> DataFrame:
+    """``stub_id, nodecount, person, head`` of people who share an address
+    with another for the same answer; ``head`` is the least person that links
+    lead to. Each round also follows the head's own head, so that long chains
+    take few rounds."""
+    answer = ["stub_id", "nodecount"]
+    shared = witnesses.groupBy(*answer, "address").agg(F.countDistinct("person").alias("n")).filter("n > 1").drop("n")
+    links = materialize(witnesses.join(shared, [*answer, "address"]).select(*answer, "person", "address").distinct(), "links")
+    heads = links.select(*answer, "person", F.col("person").alias("head")).distinct()
+    while True:
+        near = (links.join(heads, [*answer, "person"]).groupBy(*answer, "address").agg(F.min("head").alias("head"))
+                .join(links, [*answer, "address"]).groupBy(*answer, "person").agg(F.min("head").alias("head")))
+        further = heads.select(*answer, F.col("person").alias("head"), F.col("head").alias("next"))
+        found = materialize(
+            near.join(further, [*answer, "head"], "left").select(*answer, "person", F.least("head", "next").alias("head"))
+            .join(heads.withColumnRenamed("head", "before"), [*answer, "person"]), "heads")
+        heads = found.drop("before")
+        if found.filter("head < before").isEmpty():
+            return heads
+
+
+def independent_witnesses(rows: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """How many of a confirmed answer's people are left if those who sent it
+    from one address count as one. ``rows`` has ``stub_id, nodecount, person,
+    address``; ``confirmed`` has ``project_id`` and ``people`` of each answer."""
+    answer = ["stub_id", "nodecount"]
+    rows = rows.join(confirmed.select(*answer), answer, "left_semi").withColumn(
+        "address", F.when(F.col("address").rlike(ADDRESS), F.col("address")))
+    rows = materialize(rows.select(*answer, "person", "address").distinct(), "witnesses")
+    linked = linked_people(rows.filter("address IS NOT NULL"))
+    joined = linked.groupBy(*answer).agg(F.sum(F.when(F.col("head") != F.col("person"), 1).otherwise(0)).alias("fewer"))
+    addresses = rows.groupBy(*answer).agg(F.countDistinct("address").alias("addresses"))
+    independent = (F.col("people") - F.coalesce("fewer", F.lit(0))).cast("long")
+    return confirmed.join(addresses, answer).join(joined, answer, "left").select(
+        *answer, "project_id", "people", "addresses", independent.alias("independent"),
+        (independent >= 2).alias("still_confirmed"))
+
+
 def conflicting_results(results: DataFrame, participants: DataFrame,
                         catalog: DataFrame) -> DataFrame:
     """Every return of a stub that received more than one distinct answer,

@@ -16,6 +16,7 @@ from workledger.functions import columns as C
 from workledger.operators import clean, ingest, parse
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
+from workledger.session import materialize, read_written, work_path
 from workledger.sources.logs import read_logs as _read_logs
 
 
@@ -152,6 +153,45 @@ def person_platforms(spark: SparkSession, tables_dir: str, start=defaults.SPAN_S
     return ingest.person_platforms(lg.clamped, files, lg.t.projects, lg.t.participants)
 
 
+def repeated_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each submitter's work comes from returning units again. The
+    two digits that open a ruler unit do not tell units apart."""
+    lg = Ledger(spark, tables_dir)
+    unit = F.when(F.col("feed").isin(*C.RULER_FEEDS), F.regexp_replace("unit", "^[0-9]{2}/", "")).otherwise(F.col("unit"))
+    lines = parse.accepted_lines(lg.parsed).select(
+        "file_name", F.to_date("return_time").alias("time_stamp"), "email", "project_id",
+        C.work(F.col("size")).alias("work_units"), unit.alias("unit"))
+    return ingest.repeated_credit(clean.sanitize_emails(lines, lg.fallback), lg.t.log_files, lg.t.projects)
+
+
+def enroll_newcomers(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END, out_dir: str | None = None) -> DataFrame:
+    """Register the unknown addresses of all days to ``day`` for good, join
+    them to their domains' teams, and return the work each brings.
+
+    Accounts and joins are stored in ``out_dir`` (a new folder of the shared
+    checkpoint storage if not given), by the day they are from. A later run
+    finds the stored accounts and adds only those that are still missing.
+    """
+    out = out_dir or work_path(spark, "accounts")
+    lg = Ledger(spark, tables_dir, day=day, since=defaults.SPAN_START)
+    t = lg.t
+    files = t.log_files.filter(F.col("log_date") >= C.lit_date(defaults.SPAN_START))
+    totals = materialize(ingest.day_rows(lg.sanitized, files, t.projects).groupBy("project_id", "log_date", "email")
+                         .agg(C.work(F.sum("_work")).alias("work_units")), "totals")
+    accounts = read_written(spark, f"{out}/participants", t.participants.schema)
+    joins = read_written(spark, f"{out}/team_joins", t.team_joins.schema)
+    new, joined = ingest.enroll(totals, t.participants.unionByName(accounts), t.team_joins.unionByName(joins), t.domain_rules)
+    new = materialize(new, "new-accounts")
+    joined = materialize(joined, "new-joins")
+    new.write.mode("append").partitionBy("created").parquet(f"{out}/participants")
+    joined.write.mode("append").partitionBy("join_date").parquet(f"{out}/team_joins")
+    accounts = read_written(spark, f"{out}/participants", t.participants.schema)
+    joins = read_written(spark, f"{out}/team_joins", t.team_joins.schema).select(F.col("participant_id").alias("id"), "team_id")
+    work = totals.groupBy("project_id", "email").agg(C.work(F.sum("work_units")).alias("work_units"))
+    return (work.join(accounts.select("email", "id", "created"), "email").join(joins, "id", "left")
+            .select("project_id", F.col("email").alias("email_key"), "id", "created", "team_id", "work_units"))
+
+
 def run_hourly_ingest(spark: SparkSession, tables_dir: str, out_dir: str,
                       strict: bool = False) -> dict[str, str]:
     """The whole hourly ingest with its side tables, written under ``out_dir``.

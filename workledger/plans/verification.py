@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
 from workledger.operators import identity, parse, verify
+from workledger.operators.ingest import participant_keys
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
-from workledger.session import ensure_checkpoint_dir, read_written
+from workledger.session import ensure_checkpoint_dir, materialize, read_written, work_path
 
 
 class Verification:
@@ -111,6 +112,36 @@ def confirmation_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN
     return verify.confirmation_history(since, v.t.participants, v.t.stub_catalog, day, quorum, min_client)
 
 
+def reissue_stubs(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END, out_dir: str | None = None) -> DataFrame:
+    """Stubs to send out again, with what each lacks. Writes one list of them
+    for each project, as text, to ``out_dir`` (a new folder of the shared
+    checkpoint storage if not given)."""
+    v = Verification(spark, tables_dir)
+    stubs = materialize(verify.unconfirmed_stubs(v.summary(day), v.t.stub_catalog), "reissue")
+    (stubs.select("project_id", "stub_marks").write.mode("overwrite").partitionBy("project_id")
+     .text(out_dir or work_path(spark, "reissue-lists")))
+    return stubs
+
+
+def client_faults(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
+    """Which client builds return wrong answers to stubs whose answer is known."""
+    v = Verification(spark, tables_dir)
+    return verify.client_faults(v.results(day), v.summary(day))
+
+
+def independent_witnesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether confirmed answers still rest on two people once those behind
+    one IP address count as one."""
+    v = Verification(spark, tables_dir)
+    accepted = parse.filter_results(v.lg.lines, with_address=True).filter("accepted")
+    keys = participant_keys(v.t.participants)
+    stubs = v.t.stub_catalog.select("stub_id", "stub_marks")
+    rows = (accepted.select(C.email_key(F.col("email")).alias("email_key"), "stub_marks", "nodecount", "address").distinct()
+            .join(keys, "email_key").join(stubs, "stub_marks"))
+    rows = verify.with_person(rows, v.lookup).withColumnRenamed("stats_id", "person")
+    return verify.independent_witnesses(rows, verification_run(spark, tables_dir))
+
+
 def conflicting_results(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
     v = Verification(spark, tables_dir)
     return verify.conflicting_results(v.results(day), v.t.participants, v.t.stub_catalog)
