@@ -34,7 +34,7 @@ def books(spark, tables):
 
 
 def test_boards_hold_the_days_visible_work(spark, tables, books):
-    visible = credit._credits(spark, tables).visible.filter(F.col("date") == END)
+    visible = credit.credits(spark, tables).visible.filter(F.col("date") == END)
     for board, work in (("people", visible), ("teams", visible.filter("team_visible"))):
         today = books.board(board, END).groupBy("project_id").agg(F.sum("work_today").alias("w")).filter("w > 0")
         assert rows(today) == rows(work.groupBy("project_id").agg(F.sum("work_units").alias("w")))

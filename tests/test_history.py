@@ -93,7 +93,7 @@ def test_person_platforms_add_up_to_platforms(spark, tables):
 
 def test_an_address_keeps_its_id_on_every_day(spark, tables):
     days = ("2026-03-08", "2026-03-15")
-    both = credit._credits(spark, tables).day_work
+    both = credit.credits(spark, tables).day_work
     for d in days:
         want = {(r.project_id, r.id, r.work_units) for r in both.filter(F.col("date") == d).collect()}
         got = {(r.project_id, r.id, r.work_units) for r in credit.accumulate_day(spark, tables, d).collect()}

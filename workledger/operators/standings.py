@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from workledger.functions import columns as C
 from workledger.functions.ranking import rank_desc
 from workledger.operators import identity
+from workledger.session import materialize
 
 
 def visible_facts(history: DataFrame, entry: DataFrame, teams: DataFrame) -> DataFrame:
@@ -191,6 +192,7 @@ def rank_standings(standings: DataFrame, within: list[str] | None = None) -> Dat
     columns ``within`` (ties share a rank; idle rows tie for the last day
     rank)."""
     group = within or ["project_id"]
+    standings = materialize(standings, "standings")  # each rank reads them twice
     r = rank_desc(standings, group, "work_today", "day_rank")
     return rank_desc(r, group, "work_total", "overall_rank")
 

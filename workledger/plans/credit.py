@@ -102,23 +102,25 @@ def accumulate_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Da
     return day_accumulated(_through(spark, tables_dir, day), day)
 
 
-def _credits(spark: SparkSession, tables_dir: str) -> Credits:
-    return Credits(Ledger(spark, tables_dir))
+def credits(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> Credits:
+    """The credited history to ``day``. Later files can't change it, so they
+    are not read."""
+    return Credits(_through(spark, tables_dir, day) if C.as_date(day) < defaults.SPAN_END else Ledger(spark, tables_dir))
 
 
 def propagate_blocks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return identity.propagate_blocks(c.entry, day)
 
 
 def sync_blocked_participants(spark: SparkSession, tables_dir: str,
                               day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return identity.sync_blocked_participants(c.entry, day, c.start)
 
 
 def sync_blocked_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return identity.sync_blocked_teams(c.t.teams, day, c.start)
 
 
@@ -148,38 +150,38 @@ def apply_identity_changes(spark: SparkSession, tables_dir: str, day=defaults.DA
 
 
 def backfill_team(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return teams.backfill_team(c.history, c.t.team_joins, c.t.participants, day)
 
 
 def update_participants(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return _credits(spark, tables_dir).persons(day)
+    return credits(spark, tables_dir, day).persons(day)
 
 
 def update_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return _credits(spark, tables_dir).teams(day)
+    return credits(spark, tables_dir, day).teams(day)
 
 
 def merge_retired(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return standings.merge_retired(c.persons(_prev(day)), c.t.participants, c.entry, day)
 
 
 def merge_retired_members(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return standings.merge_retired_members(c.members(_prev(day)), c.t.participants, c.entry,
                                            day)
 
 
 def remove_blocked(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     blocked = identity.sync_blocked_participants(c.entry, day, c.start)
     bteams = identity.sync_blocked_teams(c.t.teams, day, c.start)
     return standings.remove_blocked(c.teams(_prev(day)), c.members(_prev(day)), blocked, bteams)
 
 
 def apply_backfill(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     moved = teams.backfill_team(c.history, c.t.team_joins, c.t.participants, day)
     moved = moved.join(identity.propagate_blocks(c.entry, day), "id", "left_anti")
     return standings.apply_backfill(c.teams(_prev(day)), moved)
@@ -194,36 +196,36 @@ def _ranked_teams(c: Credits, day) -> DataFrame:
 
 
 def rank_participants(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    r = _ranked_people(_credits(spark, tables_dir), day)
+    r = _ranked_people(credits(spark, tables_dir, day), day)
     return r.select("project_id", "id", "work_today", "work_total", "day_rank", "overall_rank")
 
 
 def rank_teams(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    r = _ranked_teams(_credits(spark, tables_dir), day)
+    r = _ranked_teams(credits(spark, tables_dir, day), day)
     return r.select("project_id", "team_id", "work_today", "work_total", "day_rank",
                     "overall_rank")
 
 
 def previous_ranks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return standings.previous_ranks(_ranked_people(c, day), _ranked_people(c, _prev(day)),
                                     "id", day)
 
 
 def daily_leaders(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return standings.daily_leaders(_ranked_people(c, day), _ranked_teams(c, day))
 
 
 def member_counts(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     days = c.visible.filter("team_visible").select("project_id", "credit_id", "team_id", "date")
     return teams.member_counts(days, c.t.team_joins, day)
 
 
 def top_participants(spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K,
                      day=defaults.SPAN_END) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     top = standings.top_k(_ranked_people(c, day), k)
     emails = c.t.participants.select("id", "email")
     return top.join(emails, "id", "left").select(
@@ -232,7 +234,7 @@ def top_participants(spark: SparkSession, tables_dir: str, k: int = defaults.TOP
 
 def top_teams(spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K,
               day=defaults.SPAN_END) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     top = standings.top_k(_ranked_teams(c, day), k)
     names = c.t.teams.select("team_id", "name")
     return top.join(names, "team_id", "left").select(
@@ -240,18 +242,18 @@ def top_teams(spark: SparkSession, tables_dir: str, k: int = defaults.TOP_K,
 
 
 def platform_summary(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return summaries.platform_summary(c.platform_days, day)
 
 
 def daily_summary_series(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
                          end=defaults.SPAN_END) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir)
     return summaries.daily_summary_series(c.history, c.visible, c.t.projects, start, end)
 
 
 def daily_summary(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     d = C.as_date(day)
     s = summaries.daily_summary_series(c.history.filter(F.col("date") == C.lit_date(d)),
                                        c.visible, c.t.projects, d, d)
@@ -260,7 +262,7 @@ def daily_summary(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Dat
 
 def blocked_work(spark: SparkSession, tables_dir: str, start=defaults.SPAN_START,
                  end=defaults.SPAN_END) -> DataFrame:
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir)
     return summaries.blocked_work(c.history, c.entry, start, end)
 
 

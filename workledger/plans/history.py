@@ -11,14 +11,10 @@ from workledger.operators import history as H
 from workledger.operators import ingest, standings, summaries, teams
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
-from workledger.plans.credit import Credits, credit_day, day_accumulated
+from workledger.plans.credit import Credits, credits, credit_day, day_accumulated
 from workledger.session import read_written, work_path
 
 
-def _credits(spark: SparkSession, tables_dir: str) -> Credits:
-    return Credits(Ledger(spark, tables_dir))
-
-
 def _claimed(c: Credits, day) -> DataFrame:
     return teams.claim_teamless(c.history, c.t.team_joins, c.t.participants, day)
 
@@ -34,7 +30,7 @@ def rewrite_team_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN
     joined later. The history stored in ``out_dir`` (a new folder of the
     shared checkpoint storage if not given) has its days replaced."""
     path = out_dir or work_path(spark, "team-history")
-    H.write_days(_claimed(_credits(spark, tables_dir), day), path, ["date"])
+    H.write_days(_claimed(credits(spark, tables_dir, day), day), path, ["date"])
     stored = read_written(spark, path, "project_id int, date date, id bigint, team_id bigint, claimed_on date, "
                                        "work_units decimal(22,0)")
     return (stored.filter(F.col("date") <= C.lit_date(day))
@@ -44,7 +40,7 @@ def rewrite_team_history(spark: SparkSession, tables_dir: str, day=defaults.SPAN
 def update_members_ranked(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> DataFrame:
     """Members of every team through ``day``, merged aliases included, with
     their rank inside the team."""
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     return _boards(c, _claimed(c, day), day)["members"].select(
         "project_id", "team_id", "id", "first_date", "last_date", "work_today", "work_total",
         "day_rank", "overall_rank")
@@ -64,7 +60,7 @@ def rebuild_standings(spark: SparkSession, tables_dir: str, day=defaults.SPAN_EN
     ``day``: people, members, teams and platforms replace those in ``out_dir``
     (a new folder of the shared checkpoint storage if not given). Returns the
     ranked people. The history stays as it is."""
-    c = _credits(spark, tables_dir)
+    c = credits(spark, tables_dir, day)
     out = (out_dir or work_path(spark, "standings")).rstrip("/")
     boards = _boards(c, c.history, day)
     boards["platforms"] = summaries.platform_summary(c.platform_days, day)
