@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
+from workledger.operators.history import write_days
+from workledger.session import materialize, read_written
 
 ALWAYS = dt.date(1900, 1, 1)
 """Entry day of accounts blocked outright: before any day processed."""
@@ -131,3 +133,26 @@ def apply_identity_changes(participants: DataFrame, day) -> DataFrame:
         "id", F.lit("retired").alias("change"), F.col("retire_to").alias("stats_id"),
         F.col("id").alias("old_stats_id"))
     return created.unionByName(retired)
+
+
+BUCKETS = 64
+"""Parts of the stored lookup, by a hash of the account."""
+
+
+def update_lookup(changes: DataFrame, path: str) -> DataFrame:
+    """Bring the lookup stored at ``path`` (``id, stats_id``) up to date with
+    ``apply_identity_changes`` rows and return it.
+
+    New accounts are inserted and retired ones point to their new person. Only
+    the buckets that hold a changed account are rewritten, and the same changes
+    can be applied again.
+    """
+    spark, schema = changes.sparkSession, "id bigint, stats_id bigint, bucket int"
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    news = changes.select("id", "stats_id", F.when(F.col("change") == "retired", 2).otherwise(1).alias("_news"), bucket)
+    touched = [r["bucket"] for r in news.select("bucket").distinct().collect()]  # at most BUCKETS
+    stored = read_written(spark, path, schema).filter(F.col("bucket").isin(touched)).withColumn("_news", F.lit(0))
+    merged = (stored.unionByName(news).groupBy("bucket", "id")
+              .agg(F.max_by("stats_id", "_news").alias("stats_id")))
+    write_days(materialize(merged, "lookup"), path, ["bucket"])
+    return read_written(spark, path, schema).select("id", "stats_id")

@@ -16,6 +16,7 @@ from workledger.functions import columns as C
 from workledger.operators import identity, ingest, standings, summaries, teams
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
+from workledger.session import work_path
 
 
 def _prev(day) -> dt.date:
@@ -145,8 +146,14 @@ def identity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_lookup(Ledger(spark, tables_dir).t.participants)
 
 
-def apply_identity_changes(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
-    return identity.apply_identity_changes(Ledger(spark, tables_dir).t.participants, day)
+def apply_identity_changes(spark: SparkSession, tables_dir: str, day=defaults.DAY,
+                           out_dir: str | None = None) -> DataFrame:
+    """The accounts created or retired on ``day``, once the identity lookup
+    stored in ``out_dir`` (a new folder of the shared checkpoint storage if not
+    given) is brought up to date with them."""
+    changes = identity.apply_identity_changes(Ledger(spark, tables_dir).t.participants, day)
+    identity.update_lookup(changes, out_dir or work_path(spark, "lookup"))
+    return changes
 
 
 def backfill_team(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
