@@ -1,6 +1,5 @@
 """Verification on small hand-built returns."""
 
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -79,4 +78,3 @@ def test_merge_results_adds_and_inserts(spark):
     b = _results(spark, [(1, 7, 100, 1, 1, 8014, 3), (2, 7, 100, 1, 1, 8014, 1)])
     got = {r.id: r.return_count for r in verify.merge_results(a, b).collect()}
     assert got == {1: 5, 2: 1}
-    assert Decimal(1) == 1

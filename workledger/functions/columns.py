@@ -96,10 +96,6 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^-?[0-9]+$"), F.lit(False))
 
 
-def is_digits(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
-
-
 def to_int(text: Column) -> Column:
     """Integer value of a field that is written in full as an integer."""
     return F.when(is_integer_text(text), text.try_cast("int"))

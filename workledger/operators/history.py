@@ -33,18 +33,6 @@ def write_days(df: DataFrame, path: str, partition_cols: list[str]) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
-def purge_consumed(log: DataFrame, stamp_col: str, consumers: DataFrame,
-                   progress: DataFrame) -> DataFrame:
-    """Queued rows still needed: those not older than the progress of the
-    slowest consumer. A consumer without progress counts as 1970, which
-    keeps everything."""
-    floor = (consumers.select("consumer")
-             .join(progress.select("consumer", "done_through"), "consumer", "left")
-             .select(F.min(F.coalesce(F.col("done_through"),
-                                      C.lit_ts("1970-01-01T00:00:00"))))).scalar()
-    return log.filter(F.col(stamp_col) >= floor)
-
-
 def write_import_text(rows: DataFrame, path: str) -> None:
     """Write import rows as headerless, unquoted comma-separated text, dates
     as ``YYYY-MM-DD`` -- the form a bulk loader reads back."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from workledger.functions import columns as C
 from workledger.functions.sizing import broadcast_if_small
 from workledger.operators import history as H
 from workledger.operators import ingest, standings, summaries, teams
+from workledger.operators.kept import KeptTables
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
 from workledger.plans.credit import Credits, credits, credit_day, day_accumulated
@@ -102,19 +105,37 @@ def audit_checks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Data
                       F.col("lhs").eqNullSafe(F.col("rhs")).alias("ok"))
 
 
-def purge_consumed(spark: SparkSession, tables_dir: str, now=defaults.FRESHNESS_NOW) -> DataFrame:
-    """Listed files still needed: the slowest project type's loading
-    progress (its latest loaded stamp) bounds what may be dropped."""
-    lg = Ledger(spark, tables_dir)
-    t = lg.t
-    marks = ingest.freshness(t.log_files, t.projects, now)
-    consumers = marks.select(F.col("project_type").alias("consumer"))
-    progress = marks.select(F.col("project_type").alias("consumer"),
-                            F.col("last_hour").alias("done_through"))
-    files = ingest.file_dim(t.log_files).withColumn(
-        "stamp", C.file_stamp(F.col("log_date"), F.col("log_hour")))
-    return H.purge_consumed(files, "stamp", consumers, progress).select(
-        "file_name", "feed", "stamp", "landed_at")
+QUEUE = {"lines": "file_name string, line string, date date",
+         "progress": "consumer string, done_through date, date date"}
+FOREVER = dt.date(9999, 12, 31)
+
+
+def purge_queue(kept: KeptTables, consumers: list[str]) -> None:
+    """Drop the queued lines of all days that every one of ``consumers`` is
+    done with. One without any recorded progress keeps everything."""
+    progress = (kept.read("progress").groupBy("consumer").agg(F.max_by("done_through", "date").alias("done"))
+                .filter(F.col("consumer").isin(consumers)).collect())  # one row for each consumer
+    done = {r["consumer"]: r["done"] for r in progress}
+    if consumers and all(done.get(c) for c in consumers):
+        slowest = min(done.values())
+        kept.switch([], drop=lambda part: part.table == "lines" and part.date <= slowest)
+
+
+def purge_consumed(spark: SparkSession, tables_dir: str, now=defaults.FRESHNESS_NOW,
+                   out_dir: str | None = None) -> DataFrame:
+    """Queue all log lines by day in ``out_dir`` (a new folder of the shared
+    checkpoint storage if not given), record how far each project type has been
+    closed by ``now``, and return the lines that are left after the purge."""
+    t = Ledger(spark, tables_dir).t
+    kept = KeptTables(spark, out_dir or work_path(spark, "queue"), QUEUE)
+    lines = t.log_lines.withColumn("date", F.coalesce(C.log_date_of(F.col("file_name")), F.lit(FOREVER)))
+    days = {r["date"] for r in lines.select("date").distinct().collect()}
+    marks = ingest.freshness(t.log_files, t.projects, now).select(
+        F.col("project_type").alias("consumer"), F.col("last_closed").alias("done_through"))
+    today = now.date()
+    kept.switch([*kept.write_days("lines", lines, days).values(), kept.write_day("progress", today, marks)])
+    purge_queue(kept, [r["consumer"] for r in marks.select("consumer").collect()])
+    return kept.read("lines")
 
 
 def load_delimited(spark: SparkSession, path: str) -> DataFrame:

@@ -156,7 +156,11 @@ def suspect_submitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify.suspect_submitters(verify.submission_profile(v.rows), v.t.participants)
 
 
-def verification_progress(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:
+def verification_progress(spark: SparkSession, tables_dir: str, day=defaults.DAY,
+                          out_dir: str | None = None) -> DataFrame:
+    """How far verification is on ``day``, per catalogue project. The rows are
+    added to the progress kept in ``out_dir`` (a new folder of the shared
+    checkpoint storage if not given)."""
     v = Verification(spark, tables_dir)
     summary = v.summary(day)
     confirmed = verify.confirmed_pairs(summary)
@@ -164,20 +168,21 @@ def verification_progress(spark: SparkSession, tables_dir: str, day=defaults.DAY
                                  need_account=False)
     day_returns = verify.dated(any_account, v.t.log_files).filter(
         F.col("date") == C.lit_date(day))
-    return verify.verification_progress(v.t.stub_catalog, summary, confirmed, day_returns, day)
+    progress = verify.verification_progress(v.t.stub_catalog, summary, confirmed, day_returns, day)
+    return record_progress(progress, out_dir or work_path(spark, "progress"))
 
 
 def record_progress(progress: DataFrame, history_path: str) -> DataFrame:
     """Append progress rows to the history at ``history_path``, keeping an
-    existing row for the same day and project unchanged. Returns the rows
-    that were added."""
+    existing row for the same day and project unchanged. Returns the kept rows
+    of the days in ``progress``."""
     spark = progress.sparkSession
     old = read_written(spark, history_path)
     new = progress if old is None else progress.join(
         old.select("rundate", "project_id"), ["rundate", "project_id"], "left_anti")
-    new = new.checkpoint(eager=True)
-    new.write.mode("append").parquet(history_path)
-    return new
+    days = progress.select("rundate").distinct()
+    materialize(new, "progress").write.mode("append").parquet(history_path)
+    return spark.read.parquet(history_path).join(days, "rundate", "left_semi").select(progress.columns)
 
 
 def stub_lengths(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
@@ -209,17 +214,15 @@ def verification_run(spark: SparkSession, tables_dir: str, quorum: int = default
         "stub_id", "stub_marks", "project_id", "nodecount", "people", "max_client")
 
 
-def export_confirmed(spark: SparkSession, tables_dir: str,
-                     project: int = defaults.EXPORT_PROJECT) -> DataFrame:
-    """Distinct confirmed stubs of one project (what ``write_confirmed``
-    writes)."""
-    run = verification_run(spark, tables_dir)
-    return run.filter(F.col("project_id") == project).select("stub_marks").distinct()
-
-
-def write_confirmed(stubs: DataFrame, path: str) -> None:
-    """Write confirmed stubs as gzip-compressed text, one per line."""
-    stubs.select("stub_marks").write.mode("overwrite").option("compression", "gzip").text(path)
+def export_confirmed(spark: SparkSession, tables_dir: str, project: int = defaults.EXPORT_PROJECT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write the confirmed stubs of one project as compressed text, one in a
+    line and each once, to ``out_dir`` (a new folder of the shared checkpoint
+    storage if not given), and return what was written."""
+    path = out_dir or work_path(spark, "confirmed")
+    run = verification_run(spark, tables_dir).filter(F.col("project_id") == project)
+    run.select("stub_marks").distinct().write.mode("overwrite").option("compression", "gzip").text(path)
+    return spark.read.text(path).select(F.col("value").alias("stub_marks"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

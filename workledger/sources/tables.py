@@ -54,7 +54,3 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
