@@ -157,6 +157,7 @@ def test_unseen_parts_change_nothing_and_all_change_at_once(spark, scratch):
     kept.write_day("a", START, one.limit(0))
     again = KeptTables(spark, scratch, schema)
     assert [again.read(t).count() for t in "ab"] == [2, 2]
+    assert again.read("a").columns == ["project_id", "date"]
     kept.switch(kept.write_days("a", one.withColumn("date", F.lit(END)), [END, START]).values(), drop=lambda p: p.table == "b")
     again = KeptTables(spark, scratch, schema)
     assert [again.read("a", START, START).count(), again.read("a").count(), again.read("b").count()] == [0, 2, 0]

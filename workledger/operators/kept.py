@@ -97,7 +97,7 @@ class KeptTables:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[table])
         return (self.spark.read.schema(self.schemas[table]).option("basePath", f"{self.root}/{table}")
-                .parquet(*paths))
+                .parquet(*paths).drop("job"))
 
     def _columns(self, table: str) -> list[Column]:
         return [F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(self.schemas[table]) if c.name != "date"]
