@@ -1,7 +1,6 @@
 """URL rules against a plain search, and templates learned from them."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from workledger.llm import urls
 
