@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from workledger.plans import credit, ingest, verification
+from workledger.plans import close, credit, ingest, verification
 
 TABLES = ("log_lines", "log_files", "participants", "teams", "team_joins", "projects",
           "cpu_types", "os_types", "domain_rules", "stub_catalog")
@@ -25,6 +25,7 @@ CASES = {
     "check_day_gaps": (ingest.check_day_gaps, ingest.CHECK_DAY_GAPS_SQL),
     "freshness": (ingest.freshness, ingest.FRESHNESS_SQL),
     "pending_logs": (ingest.pending_logs, ingest.PENDING_LOGS_SQL),
+    "restate_late_files": (close.restate_late_files, close.RESTATE_LATE_FILES_SQL),
     "propagate_blocks": (credit.propagate_blocks, credit.PROPAGATE_BLOCKS_SQL),
     "identity_lookup": (credit.identity_lookup, credit.IDENTITY_LOOKUP_SQL),
     "apply_identity_changes": (credit.apply_identity_changes, credit.APPLY_IDENTITY_CHANGES_SQL),

@@ -203,6 +203,26 @@ def route_late_rows(rows: DataFrame, log_files: DataFrame) -> DataFrame:
                       "work_units", cls.alias("class"))
 
 
+def mark_late_files(log_files: DataFrame) -> DataFrame:
+    """The listing with ``late``: whether a file landed after its feed had
+    closed its day. A feed closes a day when the first file of its last hour,
+    or of the whole day, lands."""
+    closing = F.when((F.col("log_hour") == 23) | F.col("log_hour").isNull(), F.col("landed_at"))
+    day = Window.partitionBy(C.feed_of(F.col("file_name")), "log_date")
+    return log_files.withColumn("late", F.coalesce(F.col("landed_at") > F.min(closing).over(day), F.lit(False)))
+
+
+def late_work(rows: DataFrame, late: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per project, log day and lower-cased address: the work that counts in
+    the ``late`` files, and how many of them have any."""
+    return (rows.join(late.select("file_name", "log_date"), "file_name")
+            .filter(F.col("time_stamp") == F.col("log_date"))
+            .join(project_dim(projects, "O").select("project_id", "multiplier"), "project_id")
+            .groupBy("project_id", "log_date", C.email_key(F.col("email")).alias("email"))
+            .agg(C.work(F.sum(F.col("work_units") * F.col("multiplier"))).alias("work_late"),
+                 F.countDistinct("file_name").alias("late_files")))
+
+
 # ------------------------------------------------------------------ roll-ups
 
 def rows_of_day(rows: DataFrame, log_files: DataFrame, projects: DataFrame, day) -> DataFrame:

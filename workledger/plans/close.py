@@ -5,7 +5,8 @@ platform history and its summary, brings the standings of people, members and
 teams up to date, audits them all, and shows them together; then the open day is
 cleared. Standings of the last five days stay as snapshots, and any of these
 days can be returned to. A close that breaks off is simply run again: it goes on
-after the last day that was shown.
+after the last day that was shown. Log files that land after their day was
+closed are worked into what is stored for it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from workledger.operators.history import advance
 from workledger.operators.kept import KeptTables, Part
 from workledger.plans import defaults
 from workledger.plans.context import Ledger
+from workledger.plans.ingest import SANITIZE_EMAILS_SQL
 from workledger.session import materialize, work_path
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ KEPT = {
     "person_history": f"project_id int, id bigint, credit_id bigint, team_id bigint, {WORK}",
     "platform_history": f"project_id int, cpu int, os int, ver int, {WORK}",
     "load_ledger": f"project_id int, file_name string, {WORK}",
+    "accounts": "id bigint, email string, date date",
     "daily_summary": "project_id int, participants bigint, participants_new bigint, teams bigint, "
                      f"teams_new bigint, {WORK}",
     "people": f"project_id int, id bigint, {STANDING}",
@@ -44,7 +47,8 @@ KEPT = {
     "measures": f"project_id int, {', '.join(f'{m} decimal(22,0)' for m in audit.MEASURES)}, date date",
 }
 OPEN_DAY = {"open_people": "person_history", "open_platforms": "platform_history", "open_logs": "load_ledger"}
-"""Open-day tables and the history that each becomes."""
+"""Open-day tables and the history that each becomes. ``accounts`` has the ids
+given to addresses without an account, by the day they were first seen."""
 BOARDS = {"people": ["project_id", "id"], "members": ["project_id", "team_id", "id"],
           "teams": ["project_id", "team_id"]}
 ONE_DAY = dt.timedelta(days=1)
@@ -68,29 +72,39 @@ class DailyClose:
 
     # ------------------------------------------------------------- open days
 
-    def load(self, ledger: Ledger, last: dt.date) -> None:
+    def load(self, ledger: Ledger, last: dt.date, files: DataFrame | None = None) -> None:
         """Fill the open-day tables of all days to ``last`` that are neither
-        closed nor loaded. The log lines are read and parsed once."""
+        closed nor loaded, from ``files`` of the listing or all listed ones.
+        The log lines are read and parsed once."""
         known = set(self.kept.days("daily_summary")) | set(self.kept.days("open_people"))
         days = [d for d in defaults.span_days(self.start, last) if d not in known]
-        if not days:
-            return
-        rows = materialize(
-            ledger.clamped.groupBy("file_name", "project_id", "time_stamp", "email", "cpu", "os", "ver")
-            .agg(C.work(F.sum("work_units")).alias("work_units")), "rows")
-        t = ledger.t
-        files = t.log_files.filter(F.col("log_date").between(C.lit_date(self.start), C.lit_date(last)))
-        people = ingest.ingest_totals(rows, files, t.projects, t.participants)
+        if days:
+            files = ledger.t.log_files if files is None else files
+            self.open(days, *self._day_tables(ledger, files.filter(F.col("log_date").isin(days))))
+
+    def account_ids(self, participants: DataFrame) -> DataFrame:
+        """``id, email`` of all accounts, those given by earlier loads too."""
+        return participants.select("id", "email").unionByName(self.kept.read("accounts").select("id", "email"))
+
+    def _day_tables(self, ledger: Ledger, files: DataFrame) -> list[DataFrame]:
+        """What ``files`` bring to the open-day tables, and the new accounts
+        for addresses that have none yet."""
+        t, rows = ledger.t, ledger.file_work
+        known = self.account_ids(t.participants)
+        people = materialize(ingest.ingest_totals(rows, files, t.projects, known), "day-people")
+        new = (people.join(ingest.participant_keys(known).select(F.col("email_key").alias("email")), "email", "left_anti")
+               .groupBy("id", "email").agg(F.min("log_date").alias("date")))
         platforms = ingest.day_platform_totals(rows, files, t.projects)
-        logs = ingest.batch_totals(rows, files, t.projects)
-        self.open(days, people.groupBy("project_id", F.col("log_date").alias("date"), "id")
-                  .agg(C.work(F.sum("work_units")).alias("work_units")),
-                  platforms.withColumnRenamed("log_date", "date"), logs.withColumnRenamed("log_date", "date"))
+        logs = ingest.batch_totals(rows, files, t.projects).select("project_id", "file_name", "log_date", "work_units")
+        return [people.groupBy("project_id", F.col("log_date").alias("date"), "id")
+                .agg(C.work(F.sum("work_units")).alias("work_units")),
+                platforms.withColumnRenamed("log_date", "date"), logs.withColumnRenamed("log_date", "date"), new]
 
     def open(self, days: list[dt.date], *tables: DataFrame) -> None:
-        """Show ``tables`` as the open-day tables of ``days``."""
+        """Show ``tables`` as the open-day tables of ``days``, and as their new
+        accounts if there are any."""
         wanted = F.col("date").isin(days)
-        parts = [self.kept.write_days(name, rows.filter(wanted), days) for name, rows in zip(OPEN_DAY, tables)]
+        parts = [self.kept.write_days(name, rows.filter(wanted), days) for name, rows in zip((*OPEN_DAY, "accounts"), tables)]
         self.kept.switch(p for part in parts for p in part.values())
 
     # --------------------------------------------------------------- closing
@@ -100,7 +114,8 @@ class DailyClose:
         days = [d for d in self.kept.days("open_people") if d <= last]
         if not days:
             return
-        self._prepare(days)
+        self.ready = self.append_history(days, {name: self.kept.read(name, days[0], days[-1]) for name in OPEN_DAY})
+        self._prepare(days, self.kept.read("open_people"), self.kept.read("open_platforms"))
         if not self.revise:
             early, days = days[:-1 - defaults.SNAPSHOT_KEEP], days[-1 - defaults.SNAPSHOT_KEEP:]
             self._show(early, [])
@@ -108,31 +123,30 @@ class DailyClose:
             self._close(day)
             log.info("closed %s", day)
 
-    def append_history(self, days: list[dt.date]) -> dict[str, dict[dt.date, Part]]:
-        """Store what the open days add to person and platform history and to
-        the load ledger: credited accounts and teams are those of each day."""
-        t, kept = self.t, self.kept
-        opened = {name: kept.read(name, days[0], days[-1]) for name in OPEN_DAY}
-        credited = identity.assign_credit(opened["open_people"], t.participants, self.entry)
-        opened["open_people"] = teams.assign_team(credited, t.team_joins)
-        return {OPEN_DAY[name]: kept.write_days(OPEN_DAY[name], rows, days) for name, rows in opened.items()}
-
-    def _prepare(self, days: list[dt.date]) -> None:
-        """Write all that days add to the history, still unseen, and what the
-        days' closes need to know of all history."""
+    def append_history(self, days: list[dt.date], opened: dict[str, DataFrame]) -> dict[str, dict[dt.date, Part]]:
+        """Store what the open-day tables of ``days`` become in person and
+        platform history and in the load ledger, still unseen: credited
+        accounts and teams are those of each day."""
+        credited = identity.assign_credit(opened["open_people"], self.t.participants, self.entry)
+        stored = {**opened, "open_people": teams.assign_team(credited, self.t.team_joins)}
+        return {OPEN_DAY[name]: self.kept.write_days(OPEN_DAY[name], rows.filter(F.col("date").isin(days)), days)
+                for name, rows in stored.items()}
+
+    def _prepare(self, days: list[dt.date], open_people: DataFrame, open_platforms: DataFrame) -> None:
+        """Write the summaries of ``days``, still unseen, and what the days'
+        closes need to know of all history."""
         t, kept, first, last = self.t, self.kept, days[0], days[-1]
-        self.ready = self.append_history(days)
 
         def whole(table: str) -> DataFrame:
-            before = [p for p in kept.parts if p.table == table and p.date < first]
-            return kept.open([*before, *self.ready[table].values()], table)
+            others = [p for p in kept.parts if p.table == table and p.date not in self.ready[table]]
+            return kept.open([*others, *self.ready[table].values()], table)
 
         self.history = whole("person_history")
         visible = standings.visible_facts(self.history, self.entry, t.teams)
         self.ready["daily_summary"] = kept.write_days(
             "daily_summary", summaries.daily_summary_series(self.history, visible, t.projects, first, last), days)
         self.sums = materialize(audit.day_sums(
-            kept.read("open_people"), kept.read("open_platforms"), self.history, whole("platform_history"),
+            open_people, open_platforms, self.history, whole("platform_history"),
             whole("daily_summary"), t.participants, t.team_joins, t.teams, t.projects, self.entry,
             self.start, last), "sums")
         if self.revise:
@@ -149,7 +163,11 @@ class DailyClose:
             self.changes = {tuple(r) for r in changes.filter(between).distinct().collect()}  # at most three a day
 
     def _close(self, day: dt.date) -> None:
-        made = self._boards(day)
+        self._show([day], self._audited(day, self._boards(day)))
+
+    def _audited(self, day: dt.date, made: dict[str, DataFrame]) -> list[Part]:
+        """Write the standings of ``day`` and what the audit measures, still
+        unseen. Projects that fail are withheld from the standings."""
         with ThreadPoolExecutor(len(made)) as pool:  # three small jobs that don't fill a cluster
             parts = pool.map(lambda name: self.kept.write_day(name, day, made[name]), made)
             boards = dict(zip(made, parts))
@@ -162,7 +180,7 @@ class DailyClose:
         withheld = tuple(sorted({r["project_id"] for r in failed.collect()}))
         if withheld:
             log.warning("no snapshot of %s for projects %s", day, withheld)
-        self._show([day], [measured, *(Part(p.table, day, p.path, withheld) for p in boards.values())])
+        return [measured, *(Part(p.table, day, p.path, withheld) for p in boards.values())]
 
     def _show(self, days: list[dt.date], parts: list[Part]) -> None:
         """Show closed days, clear them as open days and drop old snapshots."""
@@ -182,15 +200,21 @@ class DailyClose:
         stored = {p.table: p for p in self.kept.parts if p.table in BOARDS and p.date == eve}
         if stored or self.revise:
             return {name: self.kept.open([stored[name]] if stored else [], name) for name in BOARDS}
-        rows = self._visible(self.history.filter(F.col("date") < C.lit_date(day)))
-        return {name: standings.fold(rows if name == "people" else rows.filter("team_visible"), keys, eve)
+        return self._folded(eve)
+
+    def _folded(self, day: dt.date) -> dict[str, DataFrame]:
+        """The standings at the end of ``day`` from all history to it."""
+        rows = self._visible(self.history.filter(F.col("date") <= C.lit_date(day)))
+        return {name: standings.fold(rows if name == "people" else rows.filter("team_visible"), keys, day)
                 for name, keys in BOARDS.items()}
 
     def _boards(self, day: dt.date) -> dict[str, DataFrame]:
         boards = self._before(day)
-        if self.revise:
-            boards = self._revised(boards, day)
-        work = self._visible(self.kept.open([self.ready["person_history"][day]], "person_history"))
+        return self._advanced(self._revised(boards, day) if self.revise else boards, day)
+
+    def _advanced(self, boards: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
+        """``boards`` of the day before with the work of ``day``."""
+        work = self._visible(self.history.filter(F.col("date") == C.lit_date(day)))
         return {name: advance(boards[name], work if name == "people" else work.filter("team_visible"), keys, day)
                 for name, keys in BOARDS.items()}
 
@@ -215,6 +239,46 @@ class DailyClose:
             members = standings.apply_backfill_members(members, moved)
         return {"people": people, "members": members, "teams": board}
 
+    # ------------------------------------------------------------ late files
+
+    def restate(self, ledger: Ledger, files: DataFrame) -> list[dt.date]:
+        """Work ``files`` of days already closed into the kept tables, and
+        return their days. Files taken in before are passed over.
+
+        Only these days get new history. From the first of them on, summaries,
+        snapshots and audit are renewed, and all is shown in one step. A close
+        that revises earlier credit cannot do this: its standings also depend
+        on what was credited on each day between.
+        """
+        if self.revise:
+            raise ValueError("late files can be added only to a close that does not revise earlier credit")
+        kept = self.kept
+        closed = kept.days("daily_summary")
+        files = materialize(files.filter(F.col("log_date").isin(closed))
+                            .join(kept.read("load_ledger").select("file_name"), "file_name", "left_anti"), "late-files")
+        *tables, accounts = self._day_tables(ledger, files)
+        late = {name: materialize(rows, name) for name, rows in zip(OPEN_DAY, tables)}
+        days = sorted(r["date"] for r in late["open_logs"].select("date").distinct().collect())
+        if not days:
+            return []
+        opened = {}
+        for name, rows in late.items():
+            both = kept.read(OPEN_DAY[name], days[0]).select(rows.columns).unionByName(rows)
+            opened[name] = both.groupBy(*[c for c in rows.columns if c != "work_units"]).agg(
+                C.work(F.sum("work_units")).alias("work_units"))
+        self.ready = self.append_history(days, opened)
+        self._prepare([d for d in closed if d >= days[0]], opened["open_people"], opened["open_platforms"])
+        before = kept.read("accounts").filter(F.col("date").isin(days))
+        self.ready["accounts"] = kept.write_days("accounts", before.unionByName(accounts), days)
+        new, boards = [], None
+        for day in (d for d in kept.days("people") if d >= days[0]):
+            parts = self._audited(day, self._folded(day) if boards is None else self._advanced(boards, day))
+            boards = {p.table: kept.open([p], p.table) for p in parts if p.table in BOARDS}
+            new += parts
+        kept.switch([*(part for table in self.ready.values() for part in table.values()), *new])
+        log.info("restated %s", ", ".join(map(str, days)))
+        return days
+
     # --------------------------------------------------------------- results
 
     def board(self, name: str, day: dt.date) -> DataFrame:
@@ -305,7 +369,8 @@ def append_history(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Da
     ledger = Ledger(spark, tables_dir, day=day, since=defaults.SPAN_START)
     books = DailyClose(spark, ledger.t, work_path(spark, "books"))
     books.load(ledger, day)
-    books.kept.switch(part[day] for part in books.append_history([day]).values())
+    opened = {name: books.kept.read(name, day, day) for name in OPEN_DAY}
+    books.kept.switch(part[day] for part in books.append_history([day], opened).values())
     return books.kept.read("person_history", day, day).select("project_id", "date", "id", "team_id", "work_units")
 
 
@@ -381,3 +446,50 @@ def resume_close(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END, br
               .agg(F.count(F.lit(1)).alias("row_count"), C.work(F.sum("work_units")).alias("work_units"))
               for name in ("person_history", "platform_history", "daily_summary")]
     return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def restate_late_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Whose totals change when late log files are worked into closed days.
+
+    All listed days are closed without the files that landed after their feed
+    had closed the day; then these are added. For each address with work in
+    them: what the day had without them, what they bring, and what is stored
+    now. Run again on the same ``root``, nothing changes.
+    """
+    ledger = Ledger(spark, tables_dir)
+    t = ledger.t
+    files = materialize(ingest.mark_late_files(t.log_files), "files")
+    first, last = files.agg(F.min("log_date"), F.max("log_date")).first()
+    books = DailyClose(spark, t, root or work_path(spark, "books"), revise=False, start=first or defaults.SPAN_START)
+    if last:
+        books.load(ledger, last, files.filter("NOT late"))
+        books.run(last)
+        books.restate(ledger, files.filter("late"))
+    brought = ingest.late_work(ledger.file_work, files.filter("late"), t.projects)
+    ids = ingest.participant_keys(books.account_ids(t.participants)).withColumnRenamed("email_key", "email")
+    stored = books.kept.read("person_history").select("project_id", F.col("date").alias("log_date"), "id", "work_units")
+    return (brought.join(ids, "email").join(stored, ["project_id", "log_date", "id"])
+            .select("project_id", "log_date", "email", C.work(F.col("work_units") - F.col("work_late")).alias("work_closed"),
+                    "work_late", "work_units", "late_files"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+RESTATE_LATE_FILES_SQL = f"""
+WITH rows AS ({SANITIZE_EMAILS_SQL}),
+files AS (
+  SELECT file_name, log_date,
+         coalesce(landed_at > min(CASE WHEN log_hour = 23 OR log_hour IS NULL THEN landed_at END)
+                    OVER (PARTITION BY regexp_extract(file_name, '^(ogrng|ogr|rc572|rc564)'), log_date), false) AS late
+  FROM log_files),
+counted AS (
+  SELECT r.project_id, f.log_date, lower(r.email) AS email, f.file_name, f.late,
+         r.work_units * p.work_unit_import_multiplier AS work
+  FROM rows r JOIN files f ON f.file_name = r.file_name AND f.log_date = r.time_stamp
+  JOIN projects p ON p.project_id = r.project_id AND p.status = 'O')
+SELECT project_id, log_date, email,
+       CAST(coalesce(sum(work) FILTER (NOT late), 0) AS DECIMAL(22,0)) AS work_closed,
+       CAST(sum(work) FILTER (late) AS DECIMAL(22,0)) AS work_late,
+       CAST(sum(work) AS DECIMAL(22,0)) AS work_units,
+       count(DISTINCT file_name) FILTER (late) AS late_files
+FROM counted GROUP BY project_id, log_date, email HAVING bool_or(late)
+"""

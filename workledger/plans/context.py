@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from workledger.functions import columns as C
 from workledger.operators import clean, parse
+from workledger.session import materialize
 from workledger.sources.tables import Tables
 
 
@@ -67,3 +68,10 @@ class Ledger:
     @cached_property
     def clamped(self) -> DataFrame:
         return clean.clamp_platforms(self.sanitized, self.t.cpu_types, self.t.os_types)
+
+    @cached_property
+    def file_work(self) -> DataFrame:
+        """Work by file, project, day, address and platform, stored once."""
+        return materialize(
+            self.clamped.groupBy("file_name", "project_id", "time_stamp", "email", "cpu", "os", "ver")
+            .agg(C.work(F.sum("work_units")).alias("work_units")), "rows")
