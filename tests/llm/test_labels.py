@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,27 @@ def test_language_of_unseen_texts(spark):
     assert known.columns == docs.columns and known.count() == len(rows) + 2
 
 
+def test_scores_match_a_plain_sum_over_ngrams():
+    pick = random.Random(3)
+    mask = (1 << 32) - 1
+    model = language.LanguageModel(["aa", "bb", "cc"], np.log([0.2, 0.3, 0.5]),
+                                   np.random.default_rng(3).normal(-9, 0.01, (language.BUCKETS, 3)))
+    texts = ["".join(pick.choices("abcdé 日", k=k)) for k in (1, 2, 3, 50, 900, language.BLOCK - 2, language.BLOCK - 1,
+                                                             language.BLOCK, 3 * language.BLOCK + 7)] + [None, "", "A", " 1 "]
+    names, sure = model.predict(texts)
+    for text, name, score in zip(texts, names, sure):
+        if not text or not any(map(str.isalpha, text)):
+            assert (name, score) == ("und", 0)
+            continue
+        c = [ord(x) for x in f" {text.lower()} "]
+        two = [(a * 0x9E3779B1 + b * 0x85EBCA77) & mask for a, b in zip(c, c[1:])]
+        three = [(t * 0xC2B2AE3D + b * 0x27D4EB2F) & mask for t, b in zip(two, c[2:])]
+        total = model.prior + sum(model.log_prob[g >> 17] for g in two + three)
+        chances = np.exp(total - total.max())
+        assert name == model.languages[int(total.argmax())]
+        assert score == pytest.approx(chances.max() / chances.sum())
+
+
 def test_language_without_labelled_rows(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     got = language.with_language(docs, language.fit(docs)).first()

@@ -2,8 +2,9 @@
 
 Texts are bags of hashed character bigrams and trigrams. Fitting counts them
 on Spark over a bounded sample of labelled rows; the resulting
-log-probability matrix (buckets x languages) is broadcast and each text is
-scored by gathering and adding its n-grams' rows.
+log-probability matrix (buckets x languages) is broadcast. Texts are scored
+in batches: one step gathers the matrix rows of many texts' n-grams and adds
+them up by text. A step's size is fixed, so long texts need no more memory.
 """
 
 from __future__ import annotations
@@ -13,22 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workledger.llm.rows import unused
+
 BUCKETS = 1 << 15
-BLOCK = 1 << 20
+BLOCK = 1 << 15
+"""Characters whose n-grams are hashed, and n-grams scored, in one step."""
 UNDETERMINED = "und"
 
 
 def ngrams(text: str) -> Iterator[np.ndarray]:
     """Buckets of a text's character n-grams, in blocks of bounded size."""
-    text = text.lower()
-    for at in range(0, len(text), BLOCK):
-        c = np.frombuffer(f" {text[at:at + BLOCK]} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    text = f" {text.lower()} "
+    for at in range(0, len(text) - 1, BLOCK):
+        c = np.frombuffer(text[at:at + BLOCK + 2].encode("utf-32-le", "surrogatepass"), np.uint32)
         two = c[:-1] * np.uint32(0x9E3779B1) + c[1:] * np.uint32(0x85EBCA77)
         three = two[:-1] * np.uint32(0xC2B2AE3D) + c[2:] * np.uint32(0x27D4EB2F)
-        yield np.concatenate([two, three]) >> np.uint32(32 - 15)
+        yield np.concatenate([two[:BLOCK], three]) >> np.uint32(32 - 15)
 
 
 @dataclass(frozen=True)
@@ -38,14 +42,42 @@ class LanguageModel:
     log_prob: np.ndarray
     """One row per bucket, one column per language."""
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ``und`` and
-        0 for a text that is missing or has no letter."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        score = self.prior + sum(self.log_prob[g].sum(axis=0) for g in ngrams(text))
-        best = int(score.argmax())
-        return self.languages[best], float(1 / np.exp(score - score[best]).sum())
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Each text's likeliest language and its posterior probability;
+        ``und`` and 0 for a text that is missing or has no letter."""
+        names, sure = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        known = [i for i, text in enumerate(texts) if text and self.languages and any(map(str.isalpha, text))]
+        if known:
+            scores = self._scores([texts[i] for i in known])
+            best = scores.argmax(axis=1)
+            sure[known] = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            for i, language in zip(known, best):
+                names[i] = self.languages[language]
+        return names, sure
+
+    def _scores(self, texts: list[str]) -> np.ndarray:
+        scores = np.tile(self.prior, (len(texts), 1))
+        held: list[np.ndarray] = []
+        of: list[int] = []
+
+        def add() -> None:
+            starts = np.cumsum([0, *map(len, held[:-1])])
+            np.add.at(scores, of, np.add.reduceat(self.log_prob[np.concatenate(held)], starts))
+            held.clear()
+            of.clear()
+
+        size = 0
+        for i, text in enumerate(texts):
+            for grams in ngrams(text):
+                held.append(grams)
+                of.append(i)
+                size += len(grams)
+                if size >= BLOCK:
+                    add()
+                    size = 0
+        if held:
+            add()
+        return scores
 
 
 def fit(labelled: DataFrame, rows_per_language: int = 5_000, smoothing: float = 0.1) -> LanguageModel:
@@ -85,21 +117,24 @@ def fit(labelled: DataFrame, rows_per_language: int = 5_000, smoothing: float =
     return LanguageModel(languages, prior - np.log(sum(seen.values())), np.log(n / n.sum(axis=0)))
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) of each whole text.
-    Only ``text`` is looked at; columns of those names are replaced."""
+def predicted(docs: DataFrame, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of each whole text of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(text: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t) for t in text.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-            ["lang_pred", "score"])
+        names, sure = shared.value.predict(text.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure)], ["lang_pred", "score"])
+
+    return predict("text")
 
-    return (docs.withColumn("_language", predict("text"))
-            .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
-            .drop("_language"))
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the columns ``lang_pred`` and ``score``, in place of any
+    that have these names. Only ``text`` is looked at."""
+    found = unused(docs, "_language")
+    return (docs.withColumn(found, predicted(docs, model))
+            .withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found))
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,4 +146,4 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return with_language(docs, model).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return docs.filter(predicted(docs, model)["lang_pred"] != UNDETERMINED)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions.sizing import broadcast_if_small
+from workledger.llm.rows import unused
 from workledger.session import materialize
 
 PART_MEAN = 16.0
@@ -57,27 +58,33 @@ def poisson_steps(mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(TERMS)), start, add, lambda state: state["steps"])
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, copy: str | None = "copy") -> DataFrame:
     """``docs`` repeated at their source's rate and shuffled globally.
 
-    Adds ``copy`` (from 1). ``rates`` comes from ``source_rates``; a source
-    it lacks gets no copies. A row without an id is drawn by its text. An
-    empty table gives an empty result.
+    The column named by ``copy`` numbers a row's copies from 1, in place of
+    one that has this name already; with None no column is added or changed.
+    ``rates`` comes from ``source_rates``; a source it lacks gets no copies. A
+    row without an id is drawn by its text. An empty table gives an empty
+    result.
     """
+    source, parts, steps, times, number, place = (
+        unused(docs, n) for n in ("_source", "_parts", "_steps", "_copies", "_copy", "_place"))
     rates = materialize(
         rates.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN)).cast("int"))
-        .select(F.col("source").alias("_source"), F.col("parts").alias("_parts"),
-                poisson_steps(F.col("rate") / F.col("parts")).alias("_steps")), "rates")
+        .select(F.col("source").alias(source), F.col("parts").alias(parts),
+                poisson_steps(F.col("rate") / F.col("parts")).alias(steps)), "rates")
     name = F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit(""))
 
     def draw(total: Column, part: Column) -> Column:
         at = F.shiftrightunsigned(F.xxhash64(name, part, F.lit(seed)), 11) / float(1 << 53)
-        return total + F.size(F.filter("_steps", lambda step: step <= at))
-
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), draw)
-    mixed = (docs.join(broadcast_if_small(rates, rates), F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_copies", copies).filter("_copies > 0")
-             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-             .withColumn("_place", F.xxhash64(name, "copy", F.lit(seed + 1))))
-    return (mixed.repartition("_place").sortWithinPartitions("_place")
-            .select(*[c for c in docs.columns if c != "copy"], "copy"))
+        return total + F.size(F.filter(steps, lambda step: step <= at))
+
+    copies = F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0), draw)
+    mixed = (docs.join(broadcast_if_small(rates, rates), F.col("source").eqNullSafe(F.col(source)))
+             .withColumn(times, copies).filter(F.col(times) > 0)
+             .withColumn(number, F.explode(F.sequence(F.lit(1), F.col(times))))
+             .withColumn(place, F.xxhash64(name, number, F.lit(seed + 1)))
+             .repartition(place).sortWithinPartitions(place))
+    if copy is None:
+        return mixed.select(docs.columns)
+    return mixed.select(*[c for c in docs.columns if c.lower() != copy.lower()], F.col(number).alias(copy))

@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def raw_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them."""
     return column.cast(pa.large_binary()).to_pylist()
@@ -58,16 +66,19 @@ def retain(docs: DataFrame, marks: DataFrame, tag: str,
     none, are told apart by ``tag``, which ``add_tag`` computes anew for just
     those rows; of rows equal in id and tag one stays.
     """
+    own = unused(docs, "_id")
+    same_id = F.col("doc_id").eqNullSafe(F.col(own))
     per_id = marks.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"),
                                          F.bool_or("kept").alias("_kept"))
-    leave = per_id.filter("_n > 1 OR NOT _kept").select(F.col("doc_id").alias("_id"))
-    staying = docs.join(leave, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    shared = per_id.filter("_n > 1").select(F.col("doc_id").alias("_id"))
+    leave = per_id.filter("_n > 1 OR NOT _kept").select(F.col("doc_id").alias(own))
+    staying = docs.join(leave, same_id, "left_anti")
+    shared = per_id.filter("_n > 1").select(F.col("doc_id").alias(own))
     if shared.isEmpty():
         return staying
     chosen = marks.filter("kept").select(F.col("doc_id").alias("_id"), F.col(tag).alias("_tag"))
-    several = add_tag(docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"))
+    whole = docs.join(shared, same_id, "left_semi").select(F.struct("*").alias("_row"), "doc_id", "text")
+    several = add_tag(whole)
     several = (several.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))
                             & F.col(tag).eqNullSafe(F.col("_tag")), "left_semi")
                .dropDuplicates(["doc_id", tag]))
-    return staying.unionByName(several.select(docs.columns))
+    return staying.unionByName(several.select("_row.*"))

@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.llm.rows import unused
+
 SLOTS = 65_537
 
 
@@ -45,12 +47,14 @@ def place(docs: DataFrame, shards: list[str]) -> DataFrame:
 
     The place depends on ``doc_id`` alone (rows that repeat an id share a
     shard), or on the text where the id is missing. An existing ``shard``
-    column is replaced; no row moves between tasks.
+    column is replaced; no row moves between tasks. An empty table gives an
+    empty result.
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit(""))
-    return (docs.drop("shard").withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int"))
-            .join(F.broadcast(slots_frame(docs.sparkSession, shards).withColumnRenamed("slot", "_slot")), "_slot")
-            .drop("_slot"))
+    slot = unused(docs, "_slot")
+    return (docs.drop("shard").withColumn(slot, F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int"))
+            .join(F.broadcast(slots_frame(docs.sparkSession, shards).withColumnRenamed("slot", slot)), slot)
+            .drop(slot))
 
 
 def write_shards(docs: DataFrame, shards: list[str], path: str) -> None:
