@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents repeated so that sources meet their target shares, shuffled."""
-    return mixing.mix_sources(docs, mixing.source_rates(docs, exponent=0.5)).select(docs.columns)
+    return mixing.mix_sources(docs, mixing.source_rates(docs, exponent=0.5), copy=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
