@@ -78,3 +78,16 @@ def test_merge_results_adds_and_inserts(spark):
     b = _results(spark, [(1, 7, 100, 1, 1, 8014, 3), (2, 7, 100, 1, 1, 8014, 1)])
     got = {r.id: r.return_count for r in verify.merge_results(a, b).collect()}
     assert got == {1: 5, 2: 1}
+
+
+def test_daily_update_broadcasts_nothing(spark):
+    """Tables that grow with the input would pass through one machine every day."""
+    results = spark.createDataFrame([(1, 7, 50, 1, 1, 8014, 1), (2, 7, 50, 1, 1, 8014, 1), (3, 8, 60, 1, 1, 8010, 1)],
+                                    "id long, stub_id long, nodecount long, os_type int, cpu_type int, version int, return_count long")
+    lookup = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "id long, stats_id long")
+    catalog = spark.createDataFrame([(7, "25/1-2", 25), (8, "25/1-3", 25)], "stub_id long, stub_marks string, project_id int")
+    before = spark.createDataFrame([(8, 60, 25, 1, 8010)], "stub_id long, nodecount long, project_id int, participants long, max_client int")
+    after = verify.update_summary(before, results.filter("id < 3"), results, lookup, catalog)
+    assert sorted(map(tuple, after.collect())) == [(7, 50, 25, 1, 8014), (8, 60, 25, 1, 8010)]
+    plan = after._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
