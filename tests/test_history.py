@@ -106,3 +106,11 @@ def test_rewriting_and_rebuilding_twice_change_nothing(spark, tables, scratch):
 
     for job, name in ((history.rewrite_team_history, "history"), (history.rebuild_standings, "standings")):
         assert stored(job, name) == stored(job, name) != []
+
+
+def test_standings_are_rebuilt_from_lines_parsed_once(spark, data_dir, monkeypatch):
+    made = []
+    whole = history.credits
+    monkeypatch.setattr(history, "credits", lambda *a, **k: made.append(whole(*a, **k)) or made[-1])
+    history.rebuild_standings(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in made[0].platform_days.inputFiles() if "log_lines" in f]

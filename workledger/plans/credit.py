@@ -24,10 +24,13 @@ def _prev(day) -> dt.date:
 
 
 class Credits:
-    """Lazily built span history for one folder of tables."""
+    """Lazily built span history for one folder of tables. With ``stored``,
+    the log lines are parsed once and kept, for jobs that sum them both by
+    person and by platform."""
 
-    def __init__(self, lg: Ledger, start=defaults.SPAN_START):
+    def __init__(self, lg: Ledger, start=defaults.SPAN_START, stored: bool = False):
         self.lg = lg
+        self.stored = stored
         self.t = lg.t
         self.start = C.as_date(start)
 
@@ -39,7 +42,8 @@ class Credits:
     def day_work(self) -> DataFrame:
         """Per project, day and participant id: the day's work."""
         files = self.t.log_files.filter(F.col("log_date") >= C.lit_date(self.start))
-        totals = ingest.ingest_totals(self.lg.sanitized, files, self.t.projects,
+        rows = self.lg.file_work if self.stored else self.lg.sanitized
+        totals = ingest.ingest_totals(rows, files, self.t.projects,
                                       self.t.participants)
         return (totals.groupBy("project_id", F.col("log_date").alias("date"), "id")
                 .agg(C.work(F.sum("work_units")).alias("work_units")))
@@ -60,7 +64,8 @@ class Credits:
 
     @cached_property
     def platform_days(self) -> DataFrame:
-        p = ingest.day_platform_totals(self.lg.clamped, self.t.log_files, self.t.projects)
+        rows = self.lg.file_work if self.stored else self.lg.clamped
+        p = ingest.day_platform_totals(rows, self.t.log_files, self.t.projects)
         return p.filter(F.col("log_date") >= C.lit_date(self.start))
 
     def persons(self, day) -> DataFrame:
@@ -103,10 +108,11 @@ def accumulate_day(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> Da
     return day_accumulated(_through(spark, tables_dir, day), day)
 
 
-def credits(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END) -> Credits:
+def credits(spark: SparkSession, tables_dir: str, day=defaults.SPAN_END, stored: bool = False) -> Credits:
     """The credited history to ``day``. Later files can't change it, so they
     are not read."""
-    return Credits(_through(spark, tables_dir, day) if C.as_date(day) < defaults.SPAN_END else Ledger(spark, tables_dir))
+    through = _through(spark, tables_dir, day) if C.as_date(day) < defaults.SPAN_END else Ledger(spark, tables_dir)
+    return Credits(through, stored=stored)
 
 
 def propagate_blocks(spark: SparkSession, tables_dir: str, day=defaults.DAY) -> DataFrame:

@@ -63,7 +63,7 @@ def rebuild_standings(spark: SparkSession, tables_dir: str, day=defaults.SPAN_EN
     ``day``: people, members, teams and platforms replace those in ``out_dir``
     (a new folder of the shared checkpoint storage if not given). Returns the
     ranked people. The history stays as it is."""
-    c = credits(spark, tables_dir, day)
+    c = credits(spark, tables_dir, day, stored=True)
     out = (out_dir or work_path(spark, "standings")).rstrip("/")
     boards = _boards(c, c.history, day)
     boards["platforms"] = summaries.platform_summary(c.platform_days, day)
