@@ -100,6 +100,19 @@ def test_reason_order_and_every_line_accounted(spark):
     assert parse.normalize_logs(df).count() + len(reasons) == len(rows)
 
 
+def test_numbers_are_taken_only_as_written_in_full(spark):
+    numbers = {"5": 5, "-5": -5, "007": 7, "5\r": 5, "+5": None, " 5": None, "5 ": None, "5.0": None, "1e5": None, "": None,
+               "99999999999": None}
+    df = lines(spark, [("ogr20240115-09.n00.log.gz", f"2024-01-15 09:00:00,192.0.2.1,a@example.org,24/1,9,{n},1,8014,0")
+                       for n in numbers])
+    assert [r.os for r in parse.parse_lines(df).collect()] == list(numbers.values())
+
+
+def test_each_line_is_split_once(spark):
+    df = parse.parse_lines(lines(spark, [("ogr20240115-09.n00.log.gz", "")]))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("split(line") == 1
+
+
 def test_detail_keeps_raw_codes_and_ignores_status(spark):
     df = lines(spark, [("ogr20240115-09.n00.log.gz",
                         "01/15/24 09:00:00,192.0.2.1,ana@example.org,24/3-5-9,7000000000,43,43,90120555,5")])
